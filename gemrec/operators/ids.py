@@ -97,7 +97,7 @@ def hash_collisions(catalogue: DataFrame, orders: DataFrame) -> DataFrame:
     )
     customers = orders.select(F.lit("customer").alias("kind"), F.col("customer_id").alias("id"))
     ids = products.unionByName(customers).where(F.col("id").isNotNull())
-    hashed = ids.withColumn("id_hash", id_hash("id")).groupBy("kind", "id_hash", "id").agg()
+    hashed = ids.withColumn("id_hash", id_hash("id")).select("kind", "id_hash", "id").distinct()
     sharing = F.count(F.lit(1)).over(Window.partitionBy("kind", "id_hash"))
     return hashed.withColumn("__n", sharing).where(F.col("__n") > 1).select("kind", "id", "id_hash")
 
