@@ -347,3 +347,10 @@ def approx_outlier_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_order_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog estimates of distinct customers, products, orders and pairs."""
     return prof.approx_order_cardinality(read_orders(spark, data_dir))
+
+
+def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten nearest products per requested anchor, ranking only attribute-sharing candidates."""
+    features = stored_features(spark, data_dir)
+    anchors = sim.request_anchors(read_requests(spark, data_dir), read_catalogue(spark, data_dir))
+    return sim.approx_similar_products(features, anchors, k=10)
