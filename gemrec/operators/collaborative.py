@@ -109,11 +109,16 @@ def predict_pairs(model: ALSModel, pairs: DataFrame, dictionary: DataFrame) -> D
                          F.col("prediction").cast("float").alias("prediction"))
 
 
+def mean_absolute_error(predictions: DataFrame, label: str = "rating", prediction: str = "prediction") -> DataFrame:
+    """One row: mean of |label - prediction| (null when there is no row)."""
+    return predictions.agg(F.avg(F.abs(F.col(label) - F.col(prediction).cast("double"))).alias("mae"))
+
+
 def evaluate(test: DataFrame, train: DataFrame, predictions: DataFrame) -> DataFrame:
     """One row: test_pairs, scored_pairs, dropped_pairs, mae (null when nothing is scored)."""
     counts = test.agg(F.count(F.lit(1)).alias("test_pairs"))
     scored = known_pairs(test, train).agg(F.count(F.lit(1)).alias("scored_pairs"))
-    err = predictions.agg(F.avg(F.abs(F.col("rating") - F.col("prediction").cast("double"))).alias("mae"))
+    err = mean_absolute_error(predictions)
     return (
         counts.crossJoin(scored)
         .crossJoin(err)
@@ -167,6 +172,11 @@ def flatten_lists(lists: DataFrame, id_map: DataFrame) -> DataFrame:
     )
 
 
+def recommend_all(model: ALSModel, dictionary: DataFrame, id_map: DataFrame, n: int = 10) -> DataFrame:
+    """Top-n products for every trained customer as rows: customer_id, rank, product_id, rating."""
+    return flatten_lists(recommendation_lists(model, dictionary, id_map, n), id_map)
+
+
 def rank_by_score(flat: DataFrame) -> DataFrame:
     """Re-rank rows per customer by rating descending, then product id."""
     order = Window.partitionBy(CUSTOMER).orderBy(F.col("rating").desc(), F.col(PRODUCT))

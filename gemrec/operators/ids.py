@@ -102,7 +102,26 @@ def hash_collisions(catalogue: DataFrame, orders: DataFrame) -> DataFrame:
     return hashed.withColumn("__n", sharing).where(F.col("__n") > 1).select("kind", "id", "id_hash")
 
 
-def decode_ranked_ids(ranked: DataFrame, id_map: DataFrame, code_col: str = "product_id_h",
-                      product: str = "product_id") -> DataFrame:
-    """Replace integer codes by their string ids, keeping every other column."""
+def decode_ids(ranked: DataFrame, id_map: DataFrame, code_col: str = "product_id_h",
+               product: str = "product_id") -> DataFrame:
+    """Replace integer codes by their string ids, keeping every other column and the row order key."""
     return ranked.join(id_map.select(product, code_col), on=code_col, how="left").drop(code_col)
+
+
+def encode_request_ids(requests: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Attach the model's codes to each request's customer and product (null when unknown).
+
+    ``dictionary`` is the stored ALS id dictionary (kind, id, code); ids
+    match exactly as stored. Requests without a customer or product id never
+    enter the joins, so null keys do not gather in one partition.
+    """
+    customers = dictionary.where(F.col("kind") == "customer").select(
+        F.col("id").alias("customer_id"), F.col("code").alias("customer_code"))
+    products = dictionary.where(F.col("kind") == "product").select(
+        F.col("id").alias("product_id"), F.col("code").alias("product_code"))
+    signed = requests.where(F.col("customer_id").isNotNull()).join(customers, "customer_id", "left")
+    anonymous = requests.where(F.col("customer_id").isNull()).withColumn("customer_code", F.lit(None).cast("int"))
+    both = signed.unionByName(anonymous)
+    named = both.where(F.col("product_id").isNotNull()).join(products, "product_id", "left")
+    unnamed = both.where(F.col("product_id").isNull()).withColumn("product_code", F.lit(None).cast("int"))
+    return named.unionByName(unnamed).select(*requests.columns, "customer_code", "product_code")

@@ -170,3 +170,10 @@ UNSOLD_PRODUCTS_SQL = """
 SELECT DISTINCT c.product_id FROM catalogue c
 WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.quantity > 0 AND o.product_id = c.product_id)
 """
+
+CATALOG_IDS_SQL = "SELECT DISTINCT product_id FROM catalogue WHERE product_id IS NOT NULL"
+
+RESTRICT_TO_CATALOG_SQL = """
+SELECT * FROM shop_orders
+WHERE quantity > 0 AND product_id IN (SELECT product_id FROM catalogue)
+"""

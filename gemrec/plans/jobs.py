@@ -354,3 +354,55 @@ def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     features = stored_features(spark, data_dir)
     anchors = sim.request_anchors(read_requests(spark, data_dir), read_catalogue(spark, data_dir))
     return sim.approx_similar_products(features, anchors, k=10)
+
+
+# ------------------------------------------------------ building blocks
+
+
+def catalog_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct product ids of the catalogue."""
+    return inter.catalog_ids(read_catalogue(spark, data_dir))
+
+
+def restrict_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale lines whose product id equals a catalogue product id exactly."""
+    return inter.restrict_to_catalog(inter.sales_only(read_orders(spark, data_dir)), read_catalogue(spark, data_dir))
+
+
+def hash_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines with the 32-bit hashes of their customer and product ids (customer_id_h, product_id_h)."""
+    return ids.hash_ids(read_orders(spark, data_dir), ["customer_id", "product_id"])
+
+
+def product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows (every size) of the products named in requests."""
+    return sim.product_lookup(stored_features(spark, data_dir), read_requests(spark, data_dir))
+
+
+def anchor_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signature and vector each requested catalogue product is compared from."""
+    features = stored_features(spark, data_dir)
+    anchors = sim.request_anchors(read_requests(spark, data_dir), read_catalogue(spark, data_dir))
+    return sim.anchor_points(features, anchors)
+
+
+def dedupe_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every other product's closest row to each requested anchor, before ranking."""
+    features = stored_features(spark, data_dir)
+    anchors = sim.request_anchors(read_requests(spark, data_dir), read_catalogue(spark, data_dir))
+    scored = sim.candidate_scores(features, anchors)
+    return sim.dedupe_candidates(sim.exclude_anchor(scored))
+
+
+def encode_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests with the model's integer codes for their customer and product (null when unknown)."""
+    art = trained_artifacts(spark, data_dir)
+    return ids.encode_request_ids(read_requests(spark, data_dir), spark.read.parquet(art.dictionary))
+
+
+def personalised_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personalised half of serving: the stored list's first n_recs entries, or a status row."""
+    art = trained_artifacts(spark, data_dir)
+    return serving.personalised_for_requests(
+        read_requests(spark, data_dir), spark.read.parquet(art.customer_recs), spark.read.parquet(art.id_map)
+    )
