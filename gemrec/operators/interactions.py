@@ -39,8 +39,8 @@ def catalog_ids(catalogue: DataFrame, product: str = PRODUCT) -> DataFrame:
 
 
 def restrict_to_catalog(df: DataFrame, catalogue: DataFrame, product: str = PRODUCT) -> DataFrame:
-    """Keep rows whose product id equals a catalogue product id exactly."""
-    return df.join(catalog_ids(catalogue, product), on=product, how="left_semi")
+    """Keep rows whose product id equals a catalogue product id exactly (columns unchanged)."""
+    return df.join(catalog_ids(catalogue, product), on=product, how="left_semi").select(*df.columns)
 
 
 def orphan_order_lines(orders: DataFrame, catalogue: DataFrame, product: str = PRODUCT) -> DataFrame:

@@ -101,10 +101,14 @@ def numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.numeric_features(read_catalogue(spark, data_dir), read_orders(spark, data_dir))
 
 
-def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the product feature table; return a scan of the stored table."""
+def stored_features(spark: SparkSession, data_dir: str, job: str = "product_features") -> DataFrame:
+    """Build and store the product feature table; return a scan of the stored table.
+
+    Each job keeps its own copy (``job``), so rerunning one job never
+    replaces files another job's result still reads.
+    """
     built = feat.product_features(read_catalogue(spark, data_dir), read_orders(spark, data_dir))
-    return save_product_features(built, job_dir(spark, "product_features", data_dir))
+    return save_product_features(built, job_dir(spark, job, data_dir) + "/features")
 
 
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,28 +121,28 @@ def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most similar other products for every requested catalogue product."""
-    features = stored_features(spark, data_dir)
+    features = stored_features(spark, data_dir, "similar_products")
     anchors = sim.request_anchors(read_requests(spark, data_dir), read_catalogue(spark, data_dir))
     return sim.similar_products(features, anchors, k=10)
 
 
 def anchor_candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row scored against every requested anchor, before ranking."""
-    features = stored_features(spark, data_dir)
+    features = stored_features(spark, data_dir, "anchor_candidate_scores")
     anchors = sim.request_anchors(read_requests(spark, data_dir), read_catalogue(spark, data_dir))
     return sim.candidate_scores(features, anchors)
 
 
 def similar_products_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most similar products for every catalogue product, stored keyed by anchor."""
-    features = stored_features(spark, data_dir)
+    features = stored_features(spark, data_dir, "similar_products_all")
     lists = sim.similar_products(features, sim.catalogue_anchors(features), k=10)
-    return save_table(lists, job_dir(spark, "similar_products_all", data_dir), sort_within=("anchor_id", "rank"))
+    return save_table(lists, job_dir(spark, "similar_products_all", data_dir) + "/lists", sort_within=("anchor_id", "rank"))
 
 
 def similar_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The similar-products half of serving, one answer per distinct request."""
-    features = stored_features(spark, data_dir)
+    features = stored_features(spark, data_dir, "similar_for_requests")
     return serving.similar_for_requests(read_requests(spark, data_dir), features)
 
 
@@ -148,7 +152,7 @@ def similar_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_id_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalogue product id to 32-bit code dictionary."""
     id_map = ids.product_id_map(read_catalogue(spark, data_dir))
-    return store_id_map(id_map, job_dir(spark, "id_map", data_dir))
+    return store_id_map(id_map, job_dir(spark, "save_id_map", data_dir) + "/id_map")
 
 
 def hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,23 +257,23 @@ def implicit_customer_recommendations(spark: SparkSession, data_dir: str) -> Dat
 
 def train_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole training job; returns its one-row report of counts and test error."""
-    report = _train(read_catalogue(spark, data_dir), read_orders(spark, data_dir), job_dir(spark, "train", data_dir))
+    report = _train(read_catalogue(spark, data_dir), read_orders(spark, data_dir), job_dir(spark, "train_recommender", data_dir))
     return report.select(
         "catalogue_rows", "feature_rows", "id_map_rows", "interaction_pairs", "train_pairs", "test_pairs",
         "customers_with_lists", "scored_test_pairs", "test_mae",
     )
 
 
-def trained_artifacts(spark: SparkSession, data_dir: str) -> Artifacts:
-    """Run the training job and return where its outputs are stored."""
-    root = job_dir(spark, "train", data_dir)
+def trained_artifacts(spark: SparkSession, data_dir: str, job: str = "train") -> Artifacts:
+    """Run the training job into ``job``'s folder and return where its outputs are stored."""
+    root = job_dir(spark, job, data_dir)
     _train(read_catalogue(spark, data_dir), read_orders(spark, data_dir), root).collect()
     return Artifacts(root)
 
 
 def request_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct request: answerable lists and their lengths."""
-    art = trained_artifacts(spark, data_dir)
+    art = trained_artifacts(spark, data_dir, "request_status")
     return serving.request_status(
         read_requests(spark, data_dir), spark.read.parquet(art.features), spark.read.parquet(art.customer_recs)
     )
@@ -277,7 +281,7 @@ def request_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both recommendation lists for every distinct request, from the stored artefacts."""
-    art = trained_artifacts(spark, data_dir)
+    art = trained_artifacts(spark, data_dir, "serve_requests")
     return serving.serve_requests(
         read_requests(spark, data_dir),
         spark.read.parquet(art.features),
@@ -351,7 +355,7 @@ def approx_order_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten nearest products per requested anchor, ranking only attribute-sharing candidates."""
-    features = stored_features(spark, data_dir)
+    features = stored_features(spark, data_dir, "approx_similar_products")
     anchors = sim.request_anchors(read_requests(spark, data_dir), read_catalogue(spark, data_dir))
     return sim.approx_similar_products(features, anchors, k=10)
 
@@ -376,19 +380,19 @@ def hash_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows (every size) of the products named in requests."""
-    return sim.product_lookup(stored_features(spark, data_dir), read_requests(spark, data_dir))
+    return sim.product_lookup(stored_features(spark, data_dir, "product_lookup"), read_requests(spark, data_dir))
 
 
 def anchor_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signature and vector each requested catalogue product is compared from."""
-    features = stored_features(spark, data_dir)
+    features = stored_features(spark, data_dir, "anchor_points")
     anchors = sim.request_anchors(read_requests(spark, data_dir), read_catalogue(spark, data_dir))
     return sim.anchor_points(features, anchors)
 
 
 def dedupe_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every other product's closest row to each requested anchor, before ranking."""
-    features = stored_features(spark, data_dir)
+    features = stored_features(spark, data_dir, "dedupe_candidates")
     anchors = sim.request_anchors(read_requests(spark, data_dir), read_catalogue(spark, data_dir))
     scored = sim.candidate_scores(features, anchors)
     return sim.dedupe_candidates(sim.exclude_anchor(scored))
@@ -396,13 +400,13 @@ def dedupe_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests with the model's integer codes for their customer and product (null when unknown)."""
-    art = trained_artifacts(spark, data_dir)
+    art = trained_artifacts(spark, data_dir, "encode_request_ids")
     return ids.encode_request_ids(read_requests(spark, data_dir), spark.read.parquet(art.dictionary))
 
 
 def personalised_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personalised half of serving: the stored list's first n_recs entries, or a status row."""
-    art = trained_artifacts(spark, data_dir)
+    art = trained_artifacts(spark, data_dir, "personalised_for_requests")
     return serving.personalised_for_requests(
         read_requests(spark, data_dir), spark.read.parquet(art.customer_recs), spark.read.parquet(art.id_map)
     )
