@@ -162,7 +162,7 @@ def hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_id_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collision-free codes for the customers and products of the ratings (stored)."""
-    return _trained(spark, data_dir, "als").dictionary
+    return _trained(spark, data_dir, "als_id_dictionary").dictionary
 
 
 # ------------------------------------------------------- collaborative filter
@@ -200,19 +200,19 @@ def _trained(spark: SparkSession, data_dir: str, job: str, settings: cf.AlsSetti
 
 def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latent factors per training customer and product (model saved with its dictionary)."""
-    t = _trained(spark, data_dir, "als")
+    t = _trained(spark, data_dir, "als_fit")
     return cf.factor_table(t.model, t.dictionary)
 
 
 def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for test pairs whose customer and product were trained."""
-    t = _trained(spark, data_dir, "als")
+    t = _trained(spark, data_dir, "als_predict")
     return cf.predict_pairs(t.model, t.test, t.dictionary)
 
 
 def als_test_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out mean absolute error with scored and dropped pair counts."""
-    t = _trained(spark, data_dir, "als")
+    t = _trained(spark, data_dir, "als_test_mae")
     return cf.evaluate(t.test, t.train, cf.predict_pairs(t.model, t.test, t.dictionary))
 
 
