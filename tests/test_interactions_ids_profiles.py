@@ -132,3 +132,16 @@ def test_approx_cardinality_is_close(spark):
     assert abs(got["customer_id"] - 300) <= 15 and abs(got["product_id"] - 97) <= 5
     exact_pairs = orders(spark, lines).select("customer_id", "product_id").distinct().count()
     assert abs(got["customer_product"] - exact_pairs) <= 0.05 * exact_pairs
+
+
+def test_encode_request_ids_matches_exactly_and_keeps_every_request(spark):
+    # Made-up dictionary and requests for the test.
+    dictionary = spark.createDataFrame(
+        [("customer", "c1", 0), ("customer", "c2", 1), ("product", "p1", 0)], "kind string, id string, code int"
+    )
+    requests = spark.createDataFrame(
+        [(1, "c1", "p1", 3, None), (2, "C1", "p1 ", 3, None), (3, None, None, 3, None), (4, "c2", None, 1, None)],
+        "request_id bigint, customer_id string, product_id string, n_recs int, requested_at timestamp",
+    )
+    got = {r.request_id: (r.customer_code, r.product_code) for r in ids.encode_request_ids(requests, dictionary).collect()}
+    assert got == {1: (0, 0), 2: (None, None), 3: (None, None), 4: (1, None)}
