@@ -18,7 +18,7 @@ def test_document_duplicates_match_sql(spark, folder, request):
 
 
 def test_odd_rows(spark):
-    rows = [(3, "a  b", "p"), (1, "a\tb", "q"), (2, " a b", "r"), (5, None, "s"), (4, "", None), (None, "a b", "t"), (6, "a b", "u")]
+    rows = [(3, "a  b", "p"), (1, "a\tb", "q"), (2, " a b", "r"), (5, None, "s"), (4, "", None), (None, "a b", "t"), (6, "a\u00a0b", "u")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, keep_id string")
     got = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact.duplicate_groups(docs).collect()}
     assert got == {
