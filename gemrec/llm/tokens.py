@@ -20,7 +20,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -58,6 +57,7 @@ class Tokenizer:
             else:
                 self.ids[piece], self.scores[piece] = i, source.get_score(i)
                 self.surface.append(piece.replace(SPACE, " ").encode())
+        self.surface = np.array([*self.surface, None], object)[:-1]
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
             self.automaton.add_word(piece, piece)
@@ -65,8 +65,8 @@ class Tokenizer:
         self.spaces = sorted((len(p) for p in self.ids if not p.strip(SPACE)), reverse=True)
         self.fits: dict[tuple[str, str], bool] = {}
         self.shorter: dict[str, str] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
         """Merge the characters of a short text as the model was trained to: best score first, then leftmost."""
@@ -119,8 +119,8 @@ class Tokenizer:
                 piece = taken.pop()
                 last, at = taken[-1] if taken else "", at - len(piece)
 
-    def unit(self, unit: str) -> tuple[int, ...]:
-        """Ids of a run of spaces with the word behind it."""
+    def unit(self, unit: str) -> bytes:
+        """Ids of a run of spaces with the word behind it, as 32-bit integers in a row."""
         word = unit.lstrip(SPACE)
         spaces, pieces = len(unit) - len(word), []
         if word:
@@ -135,12 +135,12 @@ class Tokenizer:
             spaces %= length
         for piece in pieces:
             ids += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode("utf-8", "surrogatepass")]
-        return tuple(ids)
+        return np.array(ids, np.int32).tobytes()
 
-    def encode(self, text: str) -> Iterator[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text, without begin and end ids."""
         if not text:
-            return iter(())
+            return np.zeros(0, np.int32)
         units, known = UNIT.findall(SPACE + text.replace(" ", SPACE)), self.known
         out = list(map(known.get, units))
         if None in out:
@@ -151,11 +151,11 @@ class Tokenizer:
                         known[units[i]] = ids
             if len(known) >= REMEMBERED:
                 self.older, self.known = known, {}
-        return chain.from_iterable(out)
+        return np.frombuffer(b"".join(out), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a list of ids; bytes that form no character become U+FFFD."""
-        out = b"".join(map(self.surface.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of a row of ids; bytes that form no character become U+FFFD."""
+        out = b"".join(self.surface[ids].tolist())
         return (out[1:] if out[:1] == b" " and ids[0] != self.bytes[0x20] else out).decode("utf-8", "replace-each-byte")
 
 
@@ -177,11 +177,9 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = tokenizer(model)
         for block in tx.blocks(batches, "text"):
-            ids, ends = [], [0]
-            for text in block.column("text").to_pylist():
-                ids.extend(own.encode(text))
-                ends.append(len(ids))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, np.int32)))
+            ids = [own.encode(text) for text in block.column("text").to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
             yield pa.RecordBatch.from_arrays([block.column("id"), lists], names=["id", "ids"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -197,7 +195,9 @@ def decode(tokens: DataFrame, model: bytes, id_col: str = "doc_id", ids_col: str
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = [own.decode(ids or []) for ids in part.column(ids_col).to_pylist()]
+                lists = part.column(ids_col).fill_null([])
+                ids, ends = lists.flatten().to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
+                texts = [own.decode(ids[a:b]) for a, b in zip(ends[:-1] - ends[0], ends[1:] - ends[0])]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "text"])
 
     return kept.mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField("text", T.StringType())]))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -25,7 +26,7 @@ def test_random_texts_encode_and_decode_as_the_library_does(library):
         text = "".join(rng.choice(signs) for _ in range(rng.randint(0, 60)))
         ids = list(own.encode(text))
         assert ids == library.encode(text), repr(text)
-        assert own.decode(ids) == library.decode(ids), repr(text)
+        assert own.decode(np.array(ids, int)) == library.decode(ids), repr(text)
 
 
 def test_random_ids_decode_as_the_library_does(library):
@@ -33,7 +34,7 @@ def test_random_ids_decode_as_the_library_does(library):
     own = tokens.tokenizer(MODEL)
     for _ in range(2000):
         ids = [rng.randint(3, rng.choice([258, 31_999])) for _ in range(rng.randint(0, 8))]
-        assert own.decode(ids) == library.decode(ids), ids
+        assert own.decode(np.array(ids, int)) == library.decode(ids), ids
 
 
 @pytest.mark.parametrize("text", ["a" * 5000, "ab" * 3000 + "한" * 3000, " " * 10_001, "\n" * 5000, "x" + " " * 31 + "y"])
