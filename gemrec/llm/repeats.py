@@ -1,14 +1,14 @@
 """Repeated passages: words that a window of fixed length shares with an earlier document.
 
 Every window of ``length`` words gets a Rabin-Karp hash. Consecutive windows of a document that
-share their smallest half-length hash, the anchor, form a run. Equal windows have equal anchors, so
+share the smallest hash of a fifth of their length, the anchor, form a run. Equal windows have equal anchors, so
 
 1. runs are counted first: where a whole run also occurs in a document with a smaller id, all its
    windows repeat;
 2. windows are counted one by one only in the first document of a run whose anchor also occurs in
    other surroundings, which is where a shared passage begins or ends.
 
-This finds every repeated window, but a passage moves about one row for thirteen words, however
+This finds every repeated window, but a passage moves about one row for twenty words, however
 many documents share it. Both counts combine rows in each task before the shuffle. Repeated windows
 merge into maximal intervals, and the words outside them are kept.
 
@@ -27,13 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gemrec.llm import text as tx
+from gemrec.session import checkpoint_dir
 
 LENGTH = 50
 
 
 def anchors(hashes: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
-    """The smallest hash of ``length // 2`` words within every window."""
-    size = length // 2
+    """The smallest hash of a fifth of ``length`` words within every window."""
+    size = max(1, length // 5)
     last = len(hashes) - size
     if last < 0 or not len(windows):
         return np.zeros(0, np.uint64)
@@ -114,12 +115,13 @@ def cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBat
 
 def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Places (id, start, windows) of all windows that an earlier document holds too; ``docs`` has id and text."""
+    checkpoint_dir(docs.sparkSession)
     kind = docs.schema["id"].dataType.simpleString()
     runs = docs.mapInArrow(lambda b: runs_of(b, length), f"id {kind}, anchor long, run long, start int, windows int")
     firsts = runs.groupBy("anchor", "run").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     crossed = firsts.groupBy("anchor").agg(F.count("*").alias("runs")).filter("runs > 1").select("anchor", F.lit(True).alias("crossed"))
     shared = firsts.join(crossed, "anchor", "left").filter("crossed or first < last").drop("last")
-    placed = runs.join(shared, ["anchor", "run"]).select("id", "start", "windows", "first")
+    placed = runs.join(shared, ["anchor", "run"]).select("id", "start", "windows", "first").checkpoint()
     single = placed.filter("id = first").groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
     windows = docs.join(single, "id").mapInArrow(lambda b: windows_of(b, length), f"id {kind}, start int, window long, check long")
     earlier = windows.groupBy("window", "check").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
