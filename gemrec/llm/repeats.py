@@ -49,8 +49,8 @@ def anchors(hashes: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
 
 def runs_of(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Rows (id, anchor, run, start, windows): each run with the hash of its words and its place."""
-    for block in tx.blocks(batches, "text"):
-        found = tx.words(block.column("text"))
+    for block in tx.blocks(batches, "body"):
+        found = tx.words(block.column("body"))
         hashes, windows = tx.word_hashes(found), tx.window_starts(found.first, length)
         anchor = anchors(hashes, windows, length)
         if not len(windows):
@@ -74,8 +74,8 @@ def runs_of(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
 
 def windows_of(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Rows (id, start, window, check): two hashes of every window that ``spans`` names."""
-    for block in tx.blocks(batches, "text"):
-        found, spans = tx.words(block.column("text")), block.column("spans")
+    for block in tx.blocks(batches, "body"):
+        found, spans = tx.words(block.column("body")), block.column("spans")
         per_row = np.diff(spans.offsets.to_numpy())
         row = np.repeat(np.arange(block.num_rows), per_row)
         starts, counts = (spans.flatten().field(i).to_numpy() for i in (0, 1))
@@ -96,7 +96,7 @@ def cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBat
     """Rows (id, text, n_words, n_removed, removed): texts without the words that ``spans`` cover."""
     for batch in batches:
         out: list[tuple] = []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
+        for text, spans in zip(batch.column("body").to_pylist(), batch.column("spans").to_pylist()):
             found = (text or "").encode().split()
             keep = np.ones(len(found), bool)
             for span in spans or ():
@@ -114,7 +114,7 @@ def cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBat
 
 
 def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Places (id, start, windows) of all windows that an earlier document holds too; ``docs`` has id and text."""
+    """Places (id, start, windows) of all windows that an earlier document holds too; ``docs`` has id and body."""
     checkpoint_dir(docs.sparkSession)
     kind = docs.schema["id"].dataType.simpleString()
     runs = docs.mapInArrow(lambda b: runs_of(b, length), f"id {kind}, anchor long, run long, start int, windows int")
@@ -135,10 +135,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     One row per input row: the id, ``text`` (the kept words, joined by one space), ``n_words``,
     ``n_removed`` and ``removed``, the maximal intervals of removed words (start, end exclusive).
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
     named = rows.filter("id is not null")
     spans = repeated_windows(named, length).groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
-    marked = named.join(spans, "id", "left").select("id", "text", "spans")
+    marked = named.join(spans, "id", "left").select("id", "body", "spans")
     nameless = rows.filter("id is null").withColumn("spans", F.lit(None).cast(marked.schema["spans"].dataType))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
     return marked.unionByName(nameless).mapInArrow(lambda b: cut(b, length), schema).withColumnRenamed("id", id_col)
