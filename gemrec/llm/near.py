@@ -20,7 +20,6 @@ whose set is that of the row with the smallest set hash; rows without an id are
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +31,10 @@ from gemrec.llm.components import connected_components
 from gemrec.session import checkpoint_dir
 
 BINS = 128
-#: Rows of the signature in a band: in the first round every bin is in one band of four.
-ROWS = 4
-#: Longer bands of later rounds: (rows, number of bands), drawn from all bins.
-LONGER = ((8, 32), (16, 64))
+#: Bands of the first round: each bin is in one band of four.
+FIRST = np.arange(BINS).reshape(-1, 4)
+#: Longer bands of later rounds, of bins drawn once for all.
+LONGER = [np.argsort(tx.mix(np.arange(i * BINS, (i + 1) * BINS, dtype=np.uint64)))[:size] for i, size in enumerate([8] * 32 + [16] * 64)]
 
 
 def donor_order(bins: int = BINS, tries: int = 64) -> np.ndarray:
@@ -61,6 +60,17 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
+def bucket_keys(signs: np.ndarray) -> np.ndarray:
+    """The buckets of each signature: one for each of the first bands, then one for each longer band."""
+    keys = []
+    for number, band in enumerate([*FIRST, *LONGER]):
+        key = np.full(len(signs), number, np.uint64)
+        for column in band:
+            key = tx.mix(key * np.uint64(31) + signs[:, column])
+        keys.append(key)
+    return np.column_stack(keys)
+
+
 def shingle_sets(block: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
     """The sorted set of shingle hashes of each text of a block."""
     found = tx.words(block.column("text"))
@@ -76,18 +86,20 @@ def shingle_sets(block: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
 
 
 def summarise(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Rows (id, n_shingles, low, high, signature): set size, 128-bit hash of the set, signature."""
+    """Rows (id, n_shingles, low, high, buckets): set size, 128-bit hash of the set, its buckets."""
     for block in tx.blocks(batches, "text"):
         size, sums, signs = [], [], []
         for shingles in shingle_sets(block, words):
             size.append(len(shingles))
             ends = (np.array([0]), np.array([len(shingles)]))
             sums.append([int(tx.stretch_hashes(shingles, *ends, base)[0].view(np.int64)) for base in tx.BASES])
-            signs.append(signature(shingles).view(np.int64).tolist() if len(shingles) else None)
+            signs.append(signature(shingles) if len(shingles) else np.zeros(BINS, np.uint64))
         low, high = zip(*sums)
+        keys = bucket_keys(np.array(signs)).view(np.int64)
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]), pa.array(keys.ravel()))
         yield pa.RecordBatch.from_arrays(
-            [block.column("id"), pa.array(size, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.array(signs, pa.list_(pa.int64()))],
-            names=["id", "n_shingles", "low", "high", "signature"],
+            [block.column("id"), pa.array(size, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), lists],
+            names=["id", "n_shingles", "low", "high", "buckets"],
         )
 
 
@@ -100,18 +112,15 @@ def full_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([block.column("id"), lists], names=["id", "shingles"])
 
 
-def buckets(signs: DataFrame, bands: list[list[int]], seed: int) -> DataFrame:
-    """Rows (id, bucket, draw): a row for each band, with a draw that decides on the hub."""
-    keys = [F.xxhash64(F.lit(seed), F.lit(i), *[F.col("signature")[c] for c in band]) for i, band in enumerate(bands)]
-    placed = signs.select("id", F.explode(F.array(*keys)).alias("bucket"))
-    return placed.withColumn("draw", F.xxhash64("id", "bucket", F.lit(seed)))
-
+def stars(places: DataFrame, seed: int) -> DataFrame:
+    """Candidate pairs from rows (id, bucket, component): each member of a bucket with its hub, once.
 
-def stars(placed: DataFrame) -> DataFrame:
-    """Candidate pairs (hub, id): each member of a bucket with its hub, each pair once."""
-    hubs = placed.groupBy("bucket").agg(F.min_by("id", "draw").alias("hub"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    pairs = placed.join(hubs, "bucket").filter("id <> hub")
-    return pairs.select(F.greatest("hub", "id").alias("id"), F.least("hub", "id").alias("hub")).distinct()
+    Members of the hub's component are left out.
+    """
+    drawn = places.withColumn("draw", F.xxhash64("id", "bucket", F.lit(seed)))
+    hubs = drawn.groupBy("bucket").agg(F.min_by(F.struct("id", "component"), "draw").alias("hub"), F.min("component").alias("a"), F.max("component").alias("b"))
+    pairs = places.join(hubs.filter("a < b").drop("a", "b"), "bucket").filter("component <> hub.component")
+    return pairs.select(F.greatest("hub.id", "id").alias("id"), F.least("hub.id", "id").alias("hub")).distinct()
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -131,38 +140,29 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    summary = rows.mapInArrow(lambda b: summarise(b, words), f"id {kind}, n_shingles long, low long, high long, signature array<long>")
-    same = summary.filter("id is not null and n_shingles > 0").groupBy("low", "high").agg(F.min_by("signature", "id").alias("signature"), F.min("id").alias("id"))
-    signs = same.select("id", "signature").checkpoint()
-
-    first = [list(range(i, i + ROWS)) for i in range(0, BINS, ROWS)]
-    placed = buckets(signs, first, 0)
-    pairs = stars(placed).checkpoint()
-    close = pairs.select(F.explode(F.array("id", "hub")).alias("id")).distinct()
+    summary = rows.mapInArrow(lambda b: summarise(b, words), f"id {kind}, n_shingles long, low long, high long, buckets array<long>")
+    same = summary.filter("id is not null and n_shingles > 0").groupBy("low", "high").agg(F.min_by("buckets", "id").alias("buckets"), F.min("id").alias("id")).checkpoint()
+
+    placed = same.select("id", F.explode(F.slice("buckets", 1, len(FIRST))).alias("bucket"), F.col("id").alias("component"))
+    pairs = stars(placed, 0).checkpoint()
+    close = pairs.select(F.explode(F.array("id", "hub")).alias("id")).distinct().checkpoint()
     sets = rows.join(close, "id").mapInArrow(lambda b: full_sets(b, words), f"id {kind}, shingles array<long>").dropDuplicates(["id"]).checkpoint()
-    links = confirm(pairs, sets, percent).checkpoint()
-    joined = connected_components(links)
+    joined = connected_components(confirm(pairs, sets, percent))
 
-    draw = np.random.default_rng(0)
-    longer = [draw.choice(BINS, size, replace=False).tolist() for size, count in LONGER for _ in range(count)]
-    open_signs, seed = signs.join(close, "id").checkpoint(), 1
+    places = same.join(close, "id").select("id", F.explode("buckets").alias("bucket"))
+    shared = places.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
+    places, seed = places.join(shared, "bucket").checkpoint(), 1
     while True:
-        labels = open_signs.join(joined, "id", "left").select("id", "signature", F.coalesce("component", "id").alias("component"))
-        spread = buckets(labels, first + longer, 0).join(labels.select("id", "component"), "id")
-        mixed = spread.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b").select("bucket")
-        again = spread.join(mixed, "bucket").withColumn("draw", F.xxhash64("id", "bucket", F.lit(seed)))
-        hubs = again.groupBy("bucket").agg(F.min_by(F.struct("id", "component"), "draw").alias("hub"))
-        crossing = again.join(hubs, "bucket").filter("component <> hub.component")
-        fresh = crossing.select(F.greatest("hub.id", "id").alias("id"), F.least("hub.id", "id").alias("hub")).distinct()
-        found = confirm(fresh, sets, percent).checkpoint()
+        spread = places.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
+        found = confirm(stars(spread, seed), sets, percent).checkpoint()
         if found.isEmpty():
             break
-        links = reduce(DataFrame.unionByName, [joined.select("id", F.col("component").alias("hub")), found])
-        joined, seed = connected_components(links), seed + 1
+        joined = connected_components(joined.select("id", F.col("component").alias("hub")).unionByName(found))
+        seed += 1
 
     by_set = same.select("low", "high", F.col("id").alias("first")).join(joined.withColumnRenamed("id", "first"), "first", "left")
     by_set = by_set.select("low", "high", F.coalesce("component", "first").alias("component"))
-    out = summary.drop("signature").join(by_set, ["low", "high"], "left")
+    out = summary.drop("buckets").join(by_set, ["low", "high"], "left")
     own = F.when(F.col("id").isNull() | (F.col("n_shingles") == 0), F.col("id")).otherwise(F.col("component"))
     return out.select(F.col("id").alias(id_col), "n_shingles", own.alias("component_id"), own.eqNullSafe(F.col("id")).alias("kept"))
 
