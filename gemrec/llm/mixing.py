@@ -104,9 +104,10 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep: floa
 
     One row per input row: doc_id, source, lang, topic, ``tokens``, ``chance`` and ``kept``.
     """
+    checkpoint_dir(docs.sparkSession)
     text = F.col("text")
-    rows = docs.select("doc_id", "source", "lang", topic_of(F.coalesce(text, F.lit(""))).alias("topic"), token_count(text).alias("tokens"))
-    cells = rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).checkpoint() if checkpoint_dir(docs.sparkSession) else rows
+    rows = docs.select("doc_id", "source", "lang", topic_of(F.coalesce(text, F.lit(""))).alias("topic"), token_count(text).alias("tokens")).checkpoint()
+    cells = rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).checkpoint()
     targets = targets or {d: default_targets(cells, d) for d in DIMENSIONS}
     table = chances(rake(cells, targets), keep).select(*[F.col(d).alias(f"__{d}") for d in DIMENSIONS], "chance")
     same = reduce(Column.__and__, [F.col(d).eqNullSafe(F.col(f"__{d}")) for d in DIMENSIONS])

@@ -34,7 +34,7 @@ BINS = 128
 #: Bands of the first round: each bin is in one band of four.
 FIRST = np.arange(BINS).reshape(-1, 4)
 #: Longer bands of later rounds, of bins drawn once for all.
-LONGER = [np.argsort(tx.mix(np.arange(i * BINS, (i + 1) * BINS, dtype=np.uint64)))[:size] for i, size in enumerate([8] * 32 + [16] * 64)]
+LONGER = [np.argsort(tx.mix(np.arange(i * BINS, (i + 1) * BINS, dtype=np.uint64)))[:size] for i, size in enumerate([8, 16] * 16)]
 
 
 def donor_order(bins: int = BINS, tries: int = 64) -> np.ndarray:
@@ -104,11 +104,14 @@ def summarise(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
 
 
 def full_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Rows (id, shingles) with the full set of shingle hashes."""
+    """Rows (id, shingles) with the full set of shingles, each as half of its hash.
+
+    Only the two sets of a pair are compared, for which 32 bits tell shingles apart.
+    """
     for block in tx.blocks(batches, "text"):
         sets = list(shingle_sets(block, words))
         ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).astype(np.uint32).view(np.int32)))
         yield pa.RecordBatch.from_arrays([block.column("id"), lists], names=["id", "shingles"])
 
 
@@ -146,7 +149,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     placed = same.select("id", F.explode(F.slice("buckets", 1, len(FIRST))).alias("bucket"), F.col("id").alias("component"))
     pairs = stars(placed, 0).checkpoint()
     close = pairs.select(F.explode(F.array("id", "hub")).alias("id")).distinct().checkpoint()
-    sets = rows.join(close, "id").mapInArrow(lambda b: full_sets(b, words), f"id {kind}, shingles array<long>").dropDuplicates(["id"]).checkpoint()
+    sets = rows.join(close, "id").mapInArrow(lambda b: full_sets(b, words), f"id {kind}, shingles array<int>").dropDuplicates(["id"]).checkpoint()
     joined = connected_components(confirm(pairs, sets, percent))
 
     places = same.join(close, "id").select("id", F.explode("buckets").alias("bucket"))
