@@ -1,11 +1,13 @@
 """Command line: run one job over a folder of input tables.
 
-    python -m gemrec JOB DATA_DIR [--out PATH] [--show N]
+    python -m gemrec JOB DATA_DIR [--out PATH] [--show N] [--trained PATH] [--run PATH]
 
 JOB is any function of ``gemrec.plans.jobs`` or ``gemrec.streaming.jobs``
 taking (spark, data_dir), for example ``similar_products`` or
 ``train_recommender``. With ``--out`` the result is written as Parquet
-(replacing what is there); otherwise its first rows are printed. The session
+(replacing what is there); otherwise its first rows are printed. ``--trained``
+lets a serving job use the folder of an earlier training run, and ``--run``
+lets a streaming job go on in the folder of an earlier run. The session
 is the one ``spark-submit`` provides, or a local one.
 """
 
@@ -28,7 +30,7 @@ def available_jobs() -> dict:
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
             sig = inspect.signature(fn)
-            if list(sig.parameters) == ["spark", "data_dir"] and sig.return_annotation == "DataFrame":
+            if list(sig.parameters)[:2] == ["spark", "data_dir"] and sig.return_annotation == "DataFrame":
                 found[name] = fn
     return found
 
@@ -40,14 +42,21 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", help="folder holding catalogue.parquet, shop_orders.parquet, rec_requests.parquet")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    parser.add_argument("--trained", help="folder of an earlier training run, for serving jobs")
+    parser.add_argument("--run", help="folder of an earlier run to resume, for streaming jobs")
     args = parser.parse_args(argv)
+    given = {"trained_dir": args.trained, "out_dir": args.run}
+    options = {name: value for name, value in given.items() if value}
+    unknown = set(options) - set(inspect.signature(registry[args.job]).parameters)
+    if unknown:
+        parser.error(f"{args.job} takes no {' or '.join(sorted(unknown))}")
 
     active = SparkSession.getActiveSession()
     if active is None:
         from gemrec.session import local_session
 
         active = local_session()
-    result = registry[args.job](active, args.data_dir)
+    result = registry[args.job](active, args.data_dir, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

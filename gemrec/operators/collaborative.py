@@ -13,7 +13,7 @@ whose customer or product was not trained are dropped when scoring.
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
@@ -25,7 +25,7 @@ PRODUCT = "product_id"
 
 @dataclass(frozen=True)
 class AlsSettings:
-    """ALS hyper-parameters. ``num_blocks`` None keeps MLlib's default of 10 blocks a side."""
+    """ALS hyper-parameters. ``num_blocks`` None derives the blocks a side from the number of ratings."""
 
     rank: int = 20
     max_iter: int = 15
@@ -76,10 +76,20 @@ def build_als(settings: AlsSettings = TUNED) -> ALS:
     return als
 
 
+#: Ratings that one block of the factor model holds; a fit has at least MLlib's ten blocks a side.
+RATINGS_PER_BLOCK, LEAST_BLOCKS = 1_000_000, 10
+
+
+def block_count(ratings: int) -> int:
+    """Blocks a side: they grow with the ratings, not with the cluster, so a rerun gives the same factors."""
+    return max(LEAST_BLOCKS, -(-ratings // RATINGS_PER_BLOCK))
+
+
 def fit_als(train_coded: DataFrame, settings: AlsSettings = TUNED) -> ALSModel:
     """Fit ALS on encoded ratings (columns user, item, rating)."""
     data = train_coded.select("user", "item", F.col("rating").cast("float").alias("rating"))
-    return build_als(settings).fit(data)
+    blocks = settings.num_blocks or block_count(data.count())
+    return build_als(replace(settings, num_blocks=blocks)).fit(data)
 
 
 def factor_table(model: ALSModel, dictionary: DataFrame) -> DataFrame:
@@ -170,14 +180,3 @@ def flatten_lists(lists: DataFrame, id_map: DataFrame) -> DataFrame:
     return flat.join(id_map.select(PRODUCT, "product_id_h"), on="product_id_h", how="left").select(
         CUSTOMER, "rank", PRODUCT, "rating"
     )
-
-
-def recommend_all(model: ALSModel, dictionary: DataFrame, id_map: DataFrame, n: int = 10) -> DataFrame:
-    """Top-n products for every trained customer as rows: customer_id, rank, product_id, rating."""
-    return flatten_lists(recommendation_lists(model, dictionary, id_map, n), id_map)
-
-
-def rank_by_score(flat: DataFrame) -> DataFrame:
-    """Re-rank rows per customer by rating descending, then product id."""
-    order = Window.partitionBy(CUSTOMER).orderBy(F.col("rating").desc(), F.col(PRODUCT))
-    return flat.withColumn("rank", F.row_number().over(order))

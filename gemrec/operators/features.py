@@ -86,42 +86,6 @@ def theme_index(catalogue: DataFrame, theme: str = "theme") -> DataFrame:
     return labels.withColumn("theme_id", index_label(F.row_number().over(order) - 1))
 
 
-def fill_null_category(df: DataFrame, column: str = "theme", label: str = NULL_THEME_LABEL) -> DataFrame:
-    """Replace a null category value by ``label`` (a real value equal to it merges with the missing ones)."""
-    return df.withColumn(column, F.coalesce(F.col(column), F.lit(label)))
-
-
-def impute_numeric(df: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES,
-                   zero_fill: Sequence[str] = ("sales_amt",)) -> DataFrame:
-    """Fill missing values (null or NaN) as doubles: 0 for ``zero_fill``, else the column mean.
-
-    The means are one aggregate row, attached by a broadcast of that row.
-    """
-    means = df.agg(*[F.avg(clean_double(c)).alias(f"__m{i}") for i, c in enumerate(columns)])
-    joined = df.crossJoin(F.broadcast(means))
-    filled = {
-        c: F.coalesce(clean_double(c), F.lit(0.0) if c in zero_fill else F.col(f"__m{i}"))
-        for i, c in enumerate(columns)
-    }
-    return joined.withColumns(filled).drop(*[f"__m{i}" for i in range(len(columns))])
-
-
-def standardize(df: DataFrame, column: str, out: str | None = None) -> DataFrame:
-    """Whole-table z-score ``(x - mean) / sample sd`` (0 when the deviation is 0 or undefined)."""
-    x = F.col(column).cast("double")
-    moments = df.agg(F.avg(x).alias("__mean"), F.stddev_samp(x).alias("__sd"))
-    return (
-        df.crossJoin(F.broadcast(moments))
-        .withColumn(out or column, zscore(x, F.col("__mean"), F.col("__sd")))
-        .drop("__mean", "__sd")
-    )
-
-
-def assemble_vector(df: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES, out: str = "vector") -> DataFrame:
-    """Pack numeric columns, in order, into a plain array<double> column."""
-    return df.withColumn(out, F.array(*[F.col(c).cast("double") for c in columns]))
-
-
 def with_theme_id(df: DataFrame, index: DataFrame | None = None, theme: str = "theme") -> DataFrame:
     """Add ``theme_id`` by joining each row's theme label to the theme index."""
     index = theme_index(df, theme) if index is None else index

@@ -102,12 +102,6 @@ def hash_collisions(catalogue: DataFrame, orders: DataFrame) -> DataFrame:
     return hashed.withColumn("__n", sharing).where(F.col("__n") > 1).select("kind", "id", "id_hash")
 
 
-def decode_ids(ranked: DataFrame, id_map: DataFrame, code_col: str = "product_id_h",
-               product: str = "product_id") -> DataFrame:
-    """Replace integer codes by their string ids, keeping every other column and the row order key."""
-    return ranked.join(id_map.select(product, code_col), on=code_col, how="left").drop(code_col)
-
-
 def encode_request_ids(requests: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Attach the model's codes to each request's customer and product (null when unknown).
 

@@ -52,7 +52,7 @@ def orphan_order_lines(orders: DataFrame, catalogue: DataFrame, product: str = P
 
 def unsold_products(catalogue: DataFrame, orders: DataFrame, product: str = PRODUCT) -> DataFrame:
     """Distinct catalogue products that no sale line names."""
-    sold = sales_only(orders).select(product).where(F.col(product).isNotNull())
+    sold = sales_only(orders).select(product).where(F.col(product).isNotNull()).distinct()
     return catalog_ids(catalogue, product).join(sold, on=product, how="left_anti")
 
 
@@ -76,11 +76,6 @@ def drop_outliers(pairs: DataFrame, value: str, cap: float) -> DataFrame:
     return pairs.filter(F.col(value) < cap)
 
 
-def binarize_ratings(pairs: DataFrame, rating: str = "rating") -> DataFrame:
-    """Replace each surviving rating by 1."""
-    return pairs.withColumn(rating, F.lit(1))
-
-
 def build_interactions(
     orders: DataFrame,
     catalogue: DataFrame,

@@ -22,7 +22,7 @@ from gemrec.operators import interactions as inter
 from gemrec.operators import profiling as prof
 from gemrec.operators import similarity as sim
 from gemrec.plans import serving
-from gemrec.plans.training import Artifacts, split_ratings, train_recommender as _train
+from gemrec.plans.training import MAX_RECS, Artifacts, split_ratings, train_recommender as _train
 from gemrec.session import work_dir
 from gemrec.sources import read_catalogue, read_orders, read_requests, save_table
 from gemrec.sources.sinks import save_customer_recs, save_product_features
@@ -126,6 +126,13 @@ def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.similar_products(features, anchors, k=10)
 
 
+def similar_products_weighted(spark: SparkSession, data_dir: str, w_cat: float = 0.5, w_num: float = 0.5) -> DataFrame:
+    """Ten most similar products per requested anchor, with weights for the categorical and the numeric distance."""
+    features = stored_features(spark, data_dir, "similar_products_weighted")
+    anchors = sim.request_anchors(read_requests(spark, data_dir), read_catalogue(spark, data_dir))
+    return sim.similar_products(features, anchors, k=10, weights=(w_cat, w_num))
+
+
 def anchor_candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row scored against every requested anchor, before ranking."""
     features = stored_features(spark, data_dir, "anchor_candidate_scores")
@@ -264,24 +271,37 @@ def train_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trained_artifacts(spark: SparkSession, data_dir: str, job: str = "train") -> Artifacts:
-    """Run the training job into ``job``'s folder and return where its outputs are stored."""
+def trained_artifacts(spark: SparkSession, data_dir: str, job: str = "train", trained_dir: str | None = None) -> Artifacts:
+    """Where the outputs of a training run are stored.
+
+    ``trained_dir`` names the folder of an earlier run, which is only read;
+    without it the training job runs into ``job``'s folder.
+    """
+    if trained_dir:
+        return Artifacts(trained_dir.rstrip("/"))
     root = job_dir(spark, job, data_dir)
     _train(read_catalogue(spark, data_dir), read_orders(spark, data_dir), root).collect()
     return Artifacts(root)
 
 
-def request_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_status(spark: SparkSession, data_dir: str, trained_dir: str | None = None) -> DataFrame:
     """Per distinct request: answerable lists and their lengths."""
-    art = trained_artifacts(spark, data_dir, "request_status")
-    return serving.request_status(
-        read_requests(spark, data_dir), spark.read.parquet(art.features), spark.read.parquet(art.customer_recs)
-    )
-
-
-def serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both recommendation lists for every distinct request, from the stored artefacts."""
-    art = trained_artifacts(spark, data_dir, "serve_requests")
+    if trained_dir:
+        art = trained_artifacts(spark, data_dir, trained_dir=trained_dir)
+        products, lists = spark.read.parquet(art.features), spark.read.parquet(art.customer_recs)
+    else:
+        # A list is as long as there are trained products, up to its bound; no model is needed to know it.
+        products = read_catalogue(spark, data_dir)
+        train = split_ratings(products, read_orders(spark, data_dir)).where(F.col("split") == "train")
+        train = save_table(train, job_dir(spark, "request_status", data_dir) + "/train")
+        items = train.agg(F.least(F.count_distinct("product_id"), F.lit(MAX_RECS)).cast("int").alias("items"))
+        lists = train.select("customer_id").distinct().crossJoin(F.broadcast(items))
+    return serving.request_status(read_requests(spark, data_dir), products, lists)
+
+
+def serve_requests(spark: SparkSession, data_dir: str, trained_dir: str | None = None) -> DataFrame:
+    """Both recommendation lists for every distinct request, from stored artefacts."""
+    art = trained_artifacts(spark, data_dir, "serve_requests", trained_dir)
     return serving.serve_requests(
         read_requests(spark, data_dir),
         spark.read.parquet(art.features),
@@ -390,23 +410,14 @@ def anchor_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.anchor_points(features, anchors)
 
 
-def dedupe_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every other product's closest row to each requested anchor, before ranking."""
-    features = stored_features(spark, data_dir, "dedupe_candidates")
-    anchors = sim.request_anchors(read_requests(spark, data_dir), read_catalogue(spark, data_dir))
-    scored = sim.candidate_scores(features, anchors)
-    return sim.dedupe_candidates(sim.exclude_anchor(scored))
-
-
 def encode_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests with the model's integer codes for their customer and product (null when unknown)."""
-    art = trained_artifacts(spark, data_dir, "encode_request_ids")
-    return ids.encode_request_ids(read_requests(spark, data_dir), spark.read.parquet(art.dictionary))
+    return ids.encode_request_ids(read_requests(spark, data_dir), als_id_dictionary(spark, data_dir))
 
 
-def personalised_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def personalised_for_requests(spark: SparkSession, data_dir: str, trained_dir: str | None = None) -> DataFrame:
     """The personalised half of serving: the stored list's first n_recs entries, or a status row."""
-    art = trained_artifacts(spark, data_dir, "personalised_for_requests")
+    art = trained_artifacts(spark, data_dir, "personalised_for_requests", trained_dir)
     return serving.personalised_for_requests(
         read_requests(spark, data_dir), spark.read.parquet(art.customer_recs), spark.read.parquet(art.id_map)
     )

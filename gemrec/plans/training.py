@@ -120,7 +120,3 @@ def train_recommender(catalogue: DataFrame, orders: DataFrame, out_dir: str,
         ))
     )
     return save_table(counts, art.report)
-
-
-def load_model(out_dir: str) -> ALSModel:
-    return ALSModel.load(Artifacts(out_dir).model)

@@ -1,32 +1,37 @@
-"""Feature table: golden values on a four-product chain, and edge cases."""
+"""Feature table: values worked out with NumPy, and edge cases."""
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gemrec.operators import features as feat
 from gemrec.sources.tables import CATALOGUE_SCHEMA, ORDERS_SCHEMA
 
-# Made-up catalogue and order lines for the test: four products, five sales.
-GOLDEN_PRODUCTS = [
-    ("123", "A", "A", "B", "C", "A", "B", "one", 50.0),
-    ("234", "A", "B", "B", "C", "A", "B", "two", 20.0),
-    ("345", "B", "C", "B", "C", "A", "C", "two", 10.0),
-    ("456", "A", "A", "B", "C", "A", "B", "one", 100.0),
+# A small catalogue and its sales, made up for the tests; expected values are computed below.
+PRODUCTS = [
+    ("p1", "Ring", "Moon", "grey", "silver", "925", "none", "love", 52.0),
+    ("p2", "Ring", "Sun", "gold", "silver", "925", "none", "sea", 56.0),
+    ("p3", "Charm", "Moon", "blue", "steel", "316", "topaz", "sea", 8.0),
+    ("p4", "Ring", "Moon", "grey", "silver", "925", "none", "love", 60.0),
+    ("p5", "Chain", "Star", "grey", "gold", "585", "none", "love", 45.0),
 ]
-GOLDEN_SALES = [("12345", "123", 10.0), ("23456", "123", 12.0), ("23456", "234", 40.0), ("12345", "345", 2.0),
-                ("34567", "234", 38.0)]
+SALES = [("c1", "p1", 0.5), ("c2", "p1", 0.75), ("c2", "p2", 2.0), ("c1", "p3", 0.25), ("c3", "p2", 1.5), ("c3", "p5", 4.0), ("c1", "p1", 1.0)]
 
-GOLDEN_VECTORS = {
-    "123": [0.12371791482634835, -0.4019870074553858, 0.7833494518006403],
-    "234": [-0.6185895741317418, 1.375218709715794, 0.7833494518006403],
-    "345": [-0.8660254037844385, -0.9732317022604078, -0.26111648393354675],
-    "456": [1.3608970630898318, 0.0, -1.3055824196677337],
-}
-GOLDEN_SIGNATURES = {"123": "AABCAB0.0", "234": "ABBCAB1.0", "345": "BCBCAC1.0", "456": "AABCAB0.0"}
+
+def expected_features():
+    """Signature and numeric vector of every product, worked out with NumPy."""
+    themes = sorted({p[7] for p in PRODUCTS}, key=lambda t: (-sum(p[7] == t for p in PRODUCTS), t))
+    values = {p[0]: [v for _, q, v in SALES if q == p[0]] for p in PRODUCTS}
+    average = np.array([np.mean(values[p[0]]) if values[p[0]] else np.nan for p in PRODUCTS])
+    columns = np.column_stack([
+        [p[8] for p in PRODUCTS], np.where(np.isnan(average), np.nanmean(average), average), [len(values[p[0]]) for p in PRODUCTS],
+    ])
+    vectors = (columns - columns.mean(0)) / columns.std(0, ddof=1)
+    return {p[0]: ("".join(p[1:7]) + f"{themes.index(p[7])}.0", v) for p, v in zip(PRODUCTS, vectors)}
 
 
 def catalogue_df(spark, rows):
@@ -41,18 +46,23 @@ def orders_df(spark, sales):
 
 @pytest.fixture(scope="module")
 def golden(spark):
-    return feat.product_features(catalogue_df(spark, GOLDEN_PRODUCTS), orders_df(spark, GOLDEN_SALES))
-
-
-def test_golden_vectors_and_signatures(golden):
-    rows = {r.product_id: r for r in golden.collect()}
-    assert set(rows) == set(GOLDEN_VECTORS)
-    for pid, expected in GOLDEN_VECTORS.items():
-        assert rows[pid].vector == pytest.approx(expected, abs=1e-12)
-        assert rows[pid].category_string == GOLDEN_SIGNATURES[pid]
-    assert rows["123"].avg_value == 11.0 and rows["123"].sales_amt == 2
-    assert rows["456"].avg_value is None and rows["456"].sales_amt is None
-    assert rows["123"].theme_id == "0.0" and rows["234"].theme_id == "1.0"
+    return feat.product_features(catalogue_df(spark, PRODUCTS), orders_df(spark, SALES))
+
+
+def test_vectors_and_signatures(golden):
+    rows, expected = {r.product_id: r for r in golden.collect()}, expected_features()
+    assert set(rows) == set(expected)
+    for pid, (signature, vector) in expected.items():
+        assert rows[pid].vector == pytest.approx(vector, abs=1e-12)
+        assert rows[pid].category_string == signature
+    assert rows["p1"].avg_value == 0.75 and rows["p1"].sales_amt == 3
+    assert rows["p4"].avg_value is None and rows["p4"].sales_amt is None
+
+
+def test_attach_vector(spark, golden):
+    products = spark.createDataFrame([("p1",), ("p9",)], "product_id string")
+    got = {r.product_id: r.vector for r in feat.attach_vector(products, golden.select("product_id", "vector")).collect()}
+    assert got["p1"] == pytest.approx(expected_features()["p1"][1]) and got.get("p9") is None
 
 
 def test_feature_columns(golden):
