@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("catalogue", "shop_orders", "rec_requests")
+TABLES = ("catalogue", "shop_orders", "rec_requests", "documents")
 
 
 def duck(sql: str, data_dir: str) -> pd.DataFrame:
