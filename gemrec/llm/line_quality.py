@@ -136,7 +136,10 @@ def weighted_mean(good: np.ndarray, size: np.ndarray, first: np.ndarray) -> np.n
 def fit(texts: list[str | None], labels: np.ndarray, rounds: int = 300, rate: float = 0.1) -> Model:
     """Learn from whole texts labelled 1 (good) or 0 (bad), by gradient ascent with momentum."""
     labels = np.asarray(labels, float)
-    features, size, first = pieces(pa.array(texts, pa.string()))
+    table = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
+    parts = [pieces(block.column("text")) for block in tx.blocks(iter([table]), "text")] or [pieces(table.column("text"))]
+    features, size = (np.concatenate([part[i] for part in parts]) for i in (0, 1))
+    first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(part[2]) for part in parts]))]).astype(np.int64)
     inputs, count = with_neighbours(features, first), np.diff(first)
     some = count > 0
     empty = float(labels[~some].mean()) if (~some).any() else 0.0
