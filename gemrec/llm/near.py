@@ -7,9 +7,10 @@
    anew for each band and round, is the hub, and the others are compared with it alone: a star. The
    number of candidates grows with the documents, not with the square of a bucket.
 3. Candidates are confirmed on their full sets, and confirmed links form components.
-4. A bucket that still spans several components gets new hubs, now also among documents that agree
-   on longer bands, until a round finds no link more. Hubs differ between bands and rounds, so two
-   documents that no hub joined at first meet through another or as hub and member.
+4. A bucket that still spans several components gets new hubs, now several at once and also among
+   documents that agree on longer bands, until a round finds no link more. Hubs differ between bands and rounds, so two
+   documents that no hub joined at first meet through another or as hub and member. No pair is
+   compared twice.
 
 Words are runs of characters other than white space in ASCII, with A-Z in lower case. A text of
 fewer words than a shingle is one shingle; a text without words has an empty set, is linked with
@@ -36,6 +37,9 @@ FIRST = np.arange(BINS).reshape(-1, 4)
 #: Longer bands of later rounds, of bins drawn once for all.
 LONGER = [np.argsort(tx.mix(np.arange(i * BINS, (i + 1) * BINS, dtype=np.uint64)))[:size] for i, size in enumerate([8, 16] * 16)]
 
+#: Hubs of a bucket in each later round: more of them take fewer rounds, each of which reads all full sets.
+HUBS = 4
+
 
 def donor_order(bins: int = BINS, tries: int = 64) -> np.ndarray:
     """For each try and bin the bin to borrow from."""
@@ -115,14 +119,14 @@ def full_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([block.column("id"), lists], names=["id", "shingles"])
 
 
-def stars(places: DataFrame, seed: int) -> DataFrame:
-    """Candidate pairs from rows (id, bucket, component): each member of a bucket with its hub, once.
+def stars(places: DataFrame, seed: int, hubs: int = 1) -> DataFrame:
+    """Candidate pairs from rows (id, bucket, component): each member of a bucket with its hubs, once.
 
-    Members of the hub's component are left out.
+    Members of a hub's own component are left out.
     """
-    drawn = places.withColumn("draw", F.xxhash64("id", "bucket", F.lit(seed)))
-    hubs = drawn.groupBy("bucket").agg(F.min_by(F.struct("id", "component"), "draw").alias("hub"), F.min("component").alias("a"), F.max("component").alias("b"))
-    pairs = places.join(hubs.filter("a < b").drop("a", "b"), "bucket").filter("component <> hub.component")
+    draws = [F.min_by(F.struct("id", "component"), F.xxhash64("id", "bucket", F.lit(seed * HUBS + i))) for i in range(hubs)]
+    drawn = places.groupBy("bucket").agg(F.array_distinct(F.array(*draws)).alias("hubs"), F.min("component").alias("a"), F.max("component").alias("b"))
+    pairs = places.join(drawn.filter("a < b").drop("a", "b"), "bucket").select("id", "component", F.explode(F.filter("hubs", lambda h: h.component != F.col("component"))).alias("hub"))
     return pairs.select(F.greatest("hub.id", "id").alias("id"), F.least("hub.id", "id").alias("hub")).distinct()
 
 
@@ -154,10 +158,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 
     places = same.join(close, "id").select("id", F.explode("buckets").alias("bucket"))
     shared = places.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-    places, seed = places.join(shared, "bucket").checkpoint(), 1
+    places, tried, seed = places.join(shared, "bucket").checkpoint(), pairs, 1
     while True:
         spread = places.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
-        found = confirm(stars(spread, seed), sets, percent).checkpoint()
+        pairs = stars(spread, seed, HUBS).join(tried, ["id", "hub"], "left_anti").checkpoint()
+        tried, found = tried.unionByName(pairs), confirm(pairs, sets, percent).checkpoint()
         if found.isEmpty():
             break
         joined = connected_components(joined.select("id", F.col("component").alias("hub")).unionByName(found))
