@@ -3,14 +3,16 @@
 1. Every document gets its set of shingle hashes and, from it, a one-permutation MinHash signature:
    the smallest hash in each of 128 bins. An empty bin borrows from the first filled one in an order
    that all documents share (optimal densification). Documents with equal sets become one row.
-2. Documents that agree on a band of the signature share a bucket. In each bucket one member, drawn
-   anew for each band and round, is the hub, and the others are compared with it alone: a star. The
-   number of candidates grows with the documents, not with the square of a bucket.
+2. Documents that agree on a band of the signature share a bucket. In each bucket the most central
+   member is the hub, and the others are compared with it alone: a star. A document is central if its
+   buckets are large, as those of a text are that many edited copies stem from. All buckets of such a
+   group then share one hub, so the number of candidates grows with the documents, not with the
+   square of a group.
 3. Candidates are confirmed on their full sets, and confirmed links form components.
-4. A bucket that still spans several components gets new hubs, now several at once and also among
-   documents that agree on longer bands, until a round finds no link more. Hubs differ between bands and rounds, so two
-   documents that no hub joined at first meet through another or as hub and member. No pair is
-   compared twice.
+4. A bucket that still spans several components gets new hubs, drawn at random with central members
+   ahead, until a round finds no link more. Hubs differ between buckets and rounds, so two documents
+   that no hub joined at first meet through another or as hub and member. No pair is compared twice,
+   and none whose set sizes alone rule out a link.
 
 Words are runs of characters other than white space in ASCII, with A-Z in lower case. A text of
 fewer words than a shingle is one shingle; a text without words has an empty set, is linked with
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gemrec.llm import text as tx
@@ -32,13 +34,13 @@ from gemrec.llm.components import connected_components
 from gemrec.session import checkpoint_dir
 
 BINS = 128
-#: Bands of the first round: each bin is in one band of four.
+#: Bands that find candidates: each bin is in one band of four.
 FIRST = np.arange(BINS).reshape(-1, 4)
-#: Longer bands of later rounds, of bins drawn once for all.
+#: Longer bands, of bins drawn once for all, tell apart the members of large buckets.
 LONGER = [np.argsort(tx.mix(np.arange(i * BINS, (i + 1) * BINS, dtype=np.uint64)))[:size] for i, size in enumerate([8, 16] * 16)]
 
 #: Hubs of a bucket in each later round: more of them take fewer rounds, each of which reads all full sets.
-HUBS = 4
+HUBS = 2
 
 
 def donor_order(bins: int = BINS, tries: int = 64) -> np.ndarray:
@@ -119,14 +121,32 @@ def full_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([block.column("id"), lists], names=["id", "shingles"])
 
 
-def stars(places: DataFrame, seed: int, hubs: int = 1) -> DataFrame:
-    """Candidate pairs from rows (id, bucket, component): each member of a bucket with its hubs, once.
+def crowded(places: DataFrame) -> DataFrame:
+    """The places in buckets of several documents, with the number of these as ``members``."""
+    return places.join(places.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1"), "bucket")
 
-    Members of a hub's own component are left out.
+
+def draws(seed: int) -> list[Column]:
+    """What the hubs of a round are lowest in: the first is the most central, later ones are drawn by weight."""
+    if seed == 0:
+        return [-F.col("weight")]
+    uniform = [(F.shiftrightunsigned(F.xxhash64("id", "bucket", F.lit(seed * HUBS + i)), 11) + 1) / 2**53 for i in range(HUBS)]
+    return [-F.log(u) / F.col("weight") ** 2 for u in uniform]
+
+
+def stars(places: DataFrame, seed: int, percent: int) -> DataFrame:
+    """Candidate pairs from rows (id, n_shingles, weight, bucket, component): each member of a bucket with its hubs, once.
+
+    Members of a hub's own component are left out, and those with too many or too few shingles for a link.
     """
-    draws = [F.min_by(F.struct("id", "component"), F.xxhash64("id", "bucket", F.lit(seed * HUBS + i))) for i in range(hubs)]
-    drawn = places.groupBy("bucket").agg(F.array_distinct(F.array(*draws)).alias("hubs"), F.min("component").alias("a"), F.max("component").alias("b"))
-    pairs = places.join(drawn.filter("a < b").drop("a", "b"), "bucket").select("id", "component", F.explode(F.filter("hubs", lambda h: h.component != F.col("component"))).alias("hub"))
+    hubs = [F.min_by(F.struct("id", "n_shingles", "component"), F.struct(draw, "id")) for draw in draws(seed)]
+    drawn = places.groupBy("bucket").agg(F.array_distinct(F.array(*hubs)).alias("hubs"), F.min("component").alias("a"), F.max("component").alias("b"))
+
+    def may_link(hub: Column) -> Column:
+        sizes = (hub.n_shingles, F.col("n_shingles"))
+        return (hub.component != F.col("component")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+
+    pairs = places.join(drawn.filter("a < b").drop("a", "b"), "bucket").select("id", F.explode(F.filter("hubs", may_link)).alias("hub"))
     return pairs.select(F.greatest("hub.id", "id").alias("id"), F.least("hub.id", "id").alias("hub")).distinct()
 
 
@@ -148,20 +168,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     summary = rows.mapInArrow(lambda b: summarise(b, words), f"id {kind}, n_shingles long, low long, high long, buckets array<long>")
-    same = summary.filter("id is not null and n_shingles > 0").groupBy("low", "high").agg(F.min_by("buckets", "id").alias("buckets"), F.min("id").alias("id")).checkpoint()
+    same = summary.filter("id is not null and n_shingles > 0").groupBy("low", "high", "n_shingles")
+    same = same.agg(F.min_by("buckets", "id").alias("buckets"), F.min("id").alias("id")).checkpoint()
 
-    placed = same.select("id", F.explode(F.slice("buckets", 1, len(FIRST))).alias("bucket"), F.col("id").alias("component"))
-    pairs = stars(placed, 0).checkpoint()
-    close = pairs.select(F.explode(F.array("id", "hub")).alias("id")).distinct().checkpoint()
-    sets = rows.join(close, "id").mapInArrow(lambda b: full_sets(b, words), f"id {kind}, shingles array<int>").dropDuplicates(["id"]).checkpoint()
-    joined = connected_components(confirm(pairs, sets, percent))
+    placed = crowded(same.select("id", F.explode(F.slice("buckets", 1, len(FIRST))).alias("bucket")))
+    central = placed.groupBy("id").agg(F.sum(F.log2("members")).alias("weight")).checkpoint()
+    places = crowded(same.join(central, "id").select("id", "n_shingles", "weight", F.explode("buckets").alias("bucket"))).drop("members").checkpoint()
+    sets = rows.join(central.select("id"), "id").mapInArrow(lambda b: full_sets(b, words), f"id {kind}, shingles array<int>").dropDuplicates(["id"]).checkpoint()
 
-    places = same.join(close, "id").select("id", F.explode("buckets").alias("bucket"))
-    shared = places.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-    places, tried, seed = places.join(shared, "bucket").checkpoint(), pairs, 1
+    tried = stars(places.withColumn("component", F.col("id")), 0, percent).checkpoint()
+    joined, seed = connected_components(confirm(tried, sets, percent)), 1
     while True:
         spread = places.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
-        pairs = stars(spread, seed, HUBS).join(tried, ["id", "hub"], "left_anti").checkpoint()
+        pairs = stars(spread, seed, percent).join(tried, ["id", "hub"], "left_anti").checkpoint()
         tried, found = tried.unionByName(pairs), confirm(pairs, sets, percent).checkpoint()
         if found.isEmpty():
             break
