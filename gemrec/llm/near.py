@@ -4,15 +4,15 @@
    the smallest hash in each of 128 bins. An empty bin borrows from the first filled one in an order
    that all documents share (optimal densification). Documents with equal sets become one row.
 2. Documents that agree on a band of the signature share a bucket. In each bucket the most central
-   member is the hub, and the others are compared with it alone: a star. A document is central if its
+   member is the hub, and the others are compared with it: a star. A document is central if its
    buckets are large, as those of a text are that many edited copies stem from. All buckets of such a
    group then share one hub, so the number of candidates grows with the documents, not with the
    square of a group.
 3. Candidates are confirmed on their full sets, and confirmed links form components.
-4. A bucket that still spans several components gets new hubs, drawn at random with central members
-   ahead, until a round finds no link more. Hubs differ between buckets and rounds, so two documents
-   that no hub joined at first meet through another or as hub and member. No pair is compared twice,
-   and none whose set sizes alone rule out a link.
+4. A bucket whose other members still span several components gets their full sets, and they are
+   compared until all are in one component or every pair across components was compared. So each
+   link between two documents of a bucket counts, however few links its group has. A bucket with very
+   many shingles is split into blocks, and each two blocks meet in one task.
 
 Words are runs of characters other than white space in ASCII, with A-Z in lower case. A text of
 fewer words than a shingle is one shingle; a text without words has an empty set, is linked with
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gemrec.llm import text as tx
@@ -39,8 +39,8 @@ FIRST = np.arange(BINS).reshape(-1, 4)
 #: Longer bands, of bins drawn once for all, tell apart the members of large buckets.
 LONGER = [np.argsort(tx.mix(np.arange(i * BINS, (i + 1) * BINS, dtype=np.uint64)))[:size] for i, size in enumerate([8, 16] * 16)]
 
-#: Hubs of a bucket in each later round: more of them take fewer rounds, each of which reads all full sets.
-HUBS = 2
+#: Shingles of a bucket that one task compares at most, unless a single pair of documents has more.
+TASK_SHINGLES = 1 << 21
 
 
 def donor_order(bins: int = BINS, tries: int = 64) -> np.ndarray:
@@ -126,27 +126,13 @@ def crowded(places: DataFrame) -> DataFrame:
     return places.join(places.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1"), "bucket")
 
 
-def draws(seed: int) -> list[Column]:
-    """What the hubs of a round are lowest in: the first is the most central, later ones are drawn by weight."""
-    if seed == 0:
-        return [-F.col("weight")]
-    uniform = [(F.shiftrightunsigned(F.xxhash64("id", "bucket", F.lit(seed * HUBS + i)), 11) + 1) / 2**53 for i in range(HUBS)]
-    return [-F.log(u) / F.col("weight") ** 2 for u in uniform]
+def stars(places: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs from rows (id, n_shingles, bucket, hub): each member of a bucket with its hub, once.
 
-
-def stars(places: DataFrame, seed: int, percent: int) -> DataFrame:
-    """Candidate pairs from rows (id, n_shingles, weight, bucket, component): each member of a bucket with its hubs, once.
-
-    Members of a hub's own component are left out, and those with too many or too few shingles for a link.
+    Members with too many or too few shingles for a link are left out.
     """
-    hubs = [F.min_by(F.struct("id", "n_shingles", "component"), F.struct(draw, "id")) for draw in draws(seed)]
-    drawn = places.groupBy("bucket").agg(F.array_distinct(F.array(*hubs)).alias("hubs"), F.min("component").alias("a"), F.max("component").alias("b"))
-
-    def may_link(hub: Column) -> Column:
-        sizes = (hub.n_shingles, F.col("n_shingles"))
-        return (hub.component != F.col("component")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-
-    pairs = places.join(drawn.filter("a < b").drop("a", "b"), "bucket").select("id", F.explode(F.filter("hubs", may_link)).alias("hub"))
+    sizes = (F.col("hub.n_shingles"), F.col("n_shingles"))
+    pairs = places.filter((F.col("hub.id") != F.col("id")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes)))
     return pairs.select(F.greatest("hub.id", "id").alias("id"), F.least("hub.id", "id").alias("hub")).distinct()
 
 
@@ -158,6 +144,67 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return counted.filter(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("id", "hub")
 
 
+def missing_links(sets: list[np.ndarray], components: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join the components of some sets as far as any link between two of the sets does.
+
+    A set outside the largest component is compared with all sets of other components that were not
+    compared with all yet; so pairs within the largest component cost nothing.
+    """
+    sizes = np.array([len(s) for s in sets])
+    codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)[1:]
+    shared = counts[codes] > 1
+    owners, codes = np.repeat(np.arange(len(sets)), sizes)[shared], codes[shared]
+    ends = np.searchsorted(owners, np.arange(len(sets) + 1))
+    group, open_, links = np.unique(components, return_inverse=True)[1], np.ones(len(sets), bool), []
+    marked = np.zeros(len(counts), bool)
+    while True:
+        members = np.bincount(group[open_])
+        if np.count_nonzero(members) < 2:
+            return links
+        hub = int(np.flatnonzero(open_ & (group != members.argmax()))[0])
+        open_[hub] = False
+        own = codes[ends[hub] : ends[hub + 1]]
+        marked[own] = True
+        sums = np.concatenate([[0], np.cumsum(marked[codes])])
+        marked[own] = False
+        common = sums[ends[1:]] - sums[ends[:-1]]
+        linked = open_ & (group != group[hub]) & (100 * common >= percent * (sizes + sizes[hub] - common))
+        for other in np.flatnonzero(linked):
+            if group[other] != group[hub]:
+                links.append((hub, int(other)))
+                group[group == group[other]] = group[hub]
+
+
+def compare_all(table: pa.Table, percent: int) -> pa.Table:
+    """Rows (id, hub): the missing links between the members of one bucket, or of two of its blocks."""
+    lists = table.column("shingles").combine_chunks()
+    ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+    components = table.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
+    links = missing_links([values[a:b] for a, b in zip(ends[:-1], ends[1:])], components, percent)
+    ids = table.column("id")
+    return pa.table({name: ids.take(pa.array([link[side] for link in links], pa.int64())) for side, name in enumerate(("id", "hub"))})
+
+
+def rest_of_buckets(places: DataFrame, joined: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (id, hub) that the stars of ``places`` left out, found on the full sets of all members.
+
+    The hub of a bucket was compared with each member, so only the others count.
+    """
+    others = places.filter(F.col("hub.id") != F.col("id")).select("id", "n_shingles", "bucket").join(joined, "id", "left")
+    others = others.withColumn("component", F.coalesce("component", "id"))
+    total = F.sum("n_shingles")
+    blocks = F.when(total <= TASK_SHINGLES, 1).otherwise(F.ceil(2 * total / TASK_SHINGLES)).cast("int")
+    unsettled = others.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"), blocks.alias("blocks")).filter("a < b")
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(F.least(i, block).alias("x"), F.greatest(i, block).alias("y")))
+    cells = F.filter(pairs, lambda c: (c.x < c.y) | (F.col("blocks") == 1))
+    members = others.join(unsettled.select("bucket", "blocks"), "bucket").select("id", "component", "bucket", F.explode(cells).alias("cell"))
+    members = members.groupBy("id", "component").agg(F.collect_list(F.struct("bucket", "cell")).alias("cells"))
+    members = members.join(sets, "id").select("id", "component", "shingles", F.explode("cells").alias("at"))
+    kind = places.schema["id"].dataType.simpleString()
+    return members.groupBy("at").applyInArrow(lambda table: compare_all(table.drop(["at"]), percent), f"id {kind}, hub {kind}")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Join documents whose shingle sets have a similarity of at least ``percent`` hundredths.
 
@@ -173,19 +220,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 
     placed = crowded(same.select("id", F.explode(F.slice("buckets", 1, len(FIRST))).alias("bucket")))
     central = placed.groupBy("id").agg(F.sum(F.log2("members")).alias("weight")).checkpoint()
-    places = crowded(same.join(central, "id").select("id", "n_shingles", "weight", F.explode("buckets").alias("bucket"))).drop("members").checkpoint()
+    places = crowded(same.join(central, "id").select("id", "n_shingles", "weight", F.explode("buckets").alias("bucket"))).drop("members")
+    hubs = places.groupBy("bucket").agg(F.min_by(F.struct("id", "n_shingles"), F.struct(-F.col("weight"), "id")).alias("hub"))
+    places = places.drop("weight").join(hubs, "bucket").checkpoint()
     sets = rows.join(central.select("id"), "id").mapInArrow(lambda b: full_sets(b, words), f"id {kind}, shingles array<int>").dropDuplicates(["id"]).checkpoint()
 
-    tried = stars(places.withColumn("component", F.col("id")), 0, percent).checkpoint()
-    joined, seed = connected_components(confirm(tried, sets, percent)), 1
-    while True:
-        spread = places.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
-        pairs = stars(spread, seed, percent).join(tried, ["id", "hub"], "left_anti").checkpoint()
-        tried, found = tried.unionByName(pairs), confirm(pairs, sets, percent).checkpoint()
-        if found.isEmpty():
-            break
-        joined = connected_components(joined.select("id", F.col("component").alias("hub")).unionByName(found))
-        seed += 1
+    links = confirm(stars(places, percent), sets, percent).checkpoint()
+    rest = rest_of_buckets(places, connected_components(links), sets, percent)
+    joined = connected_components(links.unionByName(rest))
 
     by_set = same.select("low", "high", F.col("id").alias("first")).join(joined.withColumnRenamed("id", "first"), "first", "left")
     by_set = by_set.select("low", "high", F.coalesce("component", "first").alias("component"))
