@@ -2,8 +2,10 @@
 
 The tokens of all documents are summed in cells of source, language and topic. Raking scales the
 cells until their sums over each of the three match the target shares. A cell's ratio of wanted to
-present tokens, times one factor for all, is the chance of its documents to stay; the factor is
-chosen so that the wanted part of all tokens is expected to stay with no chance above 1.
+present tokens, times one factor for all, is the chance of its documents to stay. The factor is the
+largest one at which no chance exceeds 1, so the sample is expected to match the targets. A caller may
+ask for another part of all tokens. If that is more, chances are cut to 1, groups that are too small
+miss their targets, and a warning says so.
 
 By default the targets are the present shares, flattened: each share to the power of ``POWER``. That
 holds back a source that crowds out the others and leaves a balanced table nearly as it is.
@@ -15,6 +17,7 @@ go together, and a rerun gives the same sample. Everything is DataFrame operatio
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,8 +28,6 @@ from gemrec.session import checkpoint_dir
 DIMENSIONS = ("source", "lang", "topic")
 #: Exponent of the default targets: 1 keeps the present shares, 0 makes all groups equal.
 POWER = 0.8
-#: Part of all tokens that is expected to stay.
-KEEP = 0.8
 
 #: Topics by the words or marks that name them; the first match counts, and the rest is general.
 TOPICS = {
@@ -82,7 +83,14 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     return fitted.select(*cells.columns, "weight")
 
 
-def chances(fitted: DataFrame, keep: float = KEEP) -> DataFrame:
+def largest_part(fitted: DataFrame) -> float:
+    """The largest part of all tokens that can stay with chances proportional to weight over tokens."""
+    ratio = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens"))
+    part = fitted.agg(F.try_divide(F.sum("weight"), F.max(ratio) * F.sum("tokens"))).first()[0]
+    return 1.0 if part is None else min(1.0, part)
+
+
+def chances(fitted: DataFrame, keep: float) -> DataFrame:
     """Add ``chance`` to raked cells: proportional to weight over tokens, at most 1, ``keep`` of the tokens in all.
 
     Cells are taken by falling ratio. Those before the cut stay whole; the rest shares what remains.
@@ -99,17 +107,22 @@ def chances(fitted: DataFrame, keep: float = KEEP) -> DataFrame:
     return cut.withColumn("chance", chance).drop("__ratio", "__factor", "__fits")
 
 
-def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep: float = KEEP, seed: int = 42) -> DataFrame:
+def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep: float | None = None, seed: int = 42) -> DataFrame:
     """The chance of every document to stay in the mixture, and whether it does.
 
-    One row per input row: doc_id, source, lang, topic, ``tokens``, ``chance`` and ``kept``.
+    One row per input row: doc_id, source, lang, topic, ``tokens``, ``chance`` and ``kept``. ``keep`` is
+    the part of all tokens that is expected to stay; by default the largest that meets the targets.
     """
     checkpoint_dir(docs.sparkSession)
     text = F.col("text")
     rows = docs.select("doc_id", "source", "lang", topic_of(F.coalesce(text, F.lit(""))).alias("topic"), token_count(text).alias("tokens")).checkpoint()
     cells = rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).checkpoint()
     targets = targets or {d: default_targets(cells, d) for d in DIMENSIONS}
-    table = chances(rake(cells, targets), keep).select(*[F.col(d).alias(f"__{d}") for d in DIMENSIONS], "chance")
+    fitted = rake(cells, targets)
+    most = largest_part(fitted)
+    if keep is not None and keep > most:
+        warnings.warn(f"keeping {keep:.1%} of the tokens misses the targets of small groups; at most {most:.1%} can stay")
+    table = chances(fitted, most if keep is None else keep).select(*[F.col(d).alias(f"__{d}") for d in DIMENSIONS], "chance")
     same = reduce(Column.__and__, [F.col(d).eqNullSafe(F.col(f"__{d}")) for d in DIMENSIONS])
     draw = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     joined = rows.join(table, same).drop(*[f"__{d}" for d in DIMENSIONS])
@@ -117,7 +130,7 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep: floa
     return joined.withColumn("kept", draw < F.col("chance"))
 
 
-def sample(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep: float = KEEP, seed: int = 42) -> DataFrame:
+def sample(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep: float | None = None, seed: int = 42) -> DataFrame:
     """The documents that stay in the mixture, with all their columns."""
     gone = mix(docs, targets, keep, seed).filter("not kept").select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("__gone"))
     return docs.join(gone, F.coalesce(docs["doc_id"].cast("string"), F.lit("")) == gone["__gone"], "left_anti")

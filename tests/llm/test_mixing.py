@@ -29,14 +29,35 @@ def test_raking_matches_a_plain_loop(spark):
 
 
 def test_sample_keeps_the_wanted_part_and_flattens_sources(spark, sf01):
-    out = mixing.document_mixture(spark, sf01).toPandas()
+    out = mixing.mix(spark.read.parquet(f"{sf01}/documents.parquet"), keep=0.8).toPandas()
     assert len(out) == spark.read.parquet(f"{sf01}/documents.parquet").count()
-    assert (out.chance * out.tokens).sum() == pytest.approx(mixing.KEEP * out.tokens.sum(), rel=1e-6)
+    assert (out.chance * out.tokens).sum() == pytest.approx(0.8 * out.tokens.sum(), rel=1e-6)
     assert out.chance.between(0, 1).all() and out.kept.mean() == pytest.approx(out.chance.mean(), abs=0.05)
     largest = out.groupby("source").tokens.sum().idxmax()
     assert out[out.source == largest].chance.mean() < out[out.source != largest].chance.mean()
 
 
+def test_default_sample_meets_its_targets(spark, sf01):
+    out = mixing.document_mixture(spark, sf01).toPandas()
+    assert out.chance.max() == pytest.approx(1)
+    out["expected"] = out.chance * out.tokens
+    for name in mixing.DIMENSIONS:
+        sums = out.groupby(name, dropna=False)[["tokens", "expected"]].sum()
+        targets = sums.tokens**mixing.POWER / (sums.tokens**mixing.POWER).sum()
+        assert (sums.expected / sums.expected.sum()).to_numpy() == pytest.approx(targets.to_numpy(), abs=1e-3)
+
+
+def test_small_source_reaches_its_target(spark):
+    docs = spark.createDataFrame([(i, "a b", "small" if i < 10 else "large", "en") for i in range(100)], "doc_id long, text string, source string, lang string")
+    one = {"lang": spark.createDataFrame([("en", 1.0)], "lang string, target double"), "topic": spark.createDataFrame([("general", 1.0)], "topic string, target double")}
+    for share, chance in ((0.5, 1 / 9), (0.1, 1.0)):
+        wanted = spark.createDataFrame([("small", share), ("large", 1 - share)], "source string, target double")
+        got = {(r.source, round(r.chance, 6)) for r in mixing.mix(docs, {"source": wanted, **one}).collect()}
+        assert got == {("small", 1.0), ("large", round(chance, 6))}
+    with pytest.warns(UserWarning, match="misses the targets"):
+        mixing.mix(docs, {"source": wanted.replace({0.1: 0.5, 0.9: 0.5}), **one}, keep=0.8)
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b c", None, "en", 1), (2, None, "x", None, 2), (3, "", None, None, 3), (None, "a b", "x", "en", 4), (4, "a " * 100_000, "x", "en", 5), (1, "a b c", None, "en", 6)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, chance int")
