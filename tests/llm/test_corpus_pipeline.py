@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import corpus_pipeline
 from gemrec.llm import tokens
 
@@ -18,7 +20,9 @@ def test_stages_keep_clean_documents_and_columns(spark, sf01, tmp_path):
     assert counts[0] > counts[1] > counts[2] > counts[3] > counts[4] == counts[5]
     assert counts[4] > 0.6 * counts[0]
     own = tokens.tokenizer(tokens.read_model())
-    assert all(r.n_tokens == len(r.ids) > 0 and own.decode(r.ids) for r in docs.limit(20).collect())
+    rows = docs.limit(20).collect()
+    assert all(r.n_tokens == len(r.ids) > 0 and own.decode(r.ids) for r in rows)
+    assert all(r.decoded_sha256 == hashlib.sha256(own.decode(r.ids).encode()).hexdigest() for r in rows)
 
 
 def test_stages_on_an_empty_table(spark, sf001):
