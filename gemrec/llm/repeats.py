@@ -121,8 +121,8 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     firsts = runs.groupBy("anchor", "run").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     crossed = firsts.groupBy("anchor").agg(F.count("*").alias("runs")).filter("runs > 1").select("anchor", F.lit(True).alias("crossed"))
     shared = firsts.join(crossed, "anchor", "left").filter("crossed or first < last").drop("last")
-    placed = runs.join(shared, ["anchor", "run"]).select("id", "start", "windows", "first").checkpoint()
-    single = placed.filter("id = first").groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+    placed = runs.join(shared, ["anchor", "run"]).select("id", "start", "windows", "first", "crossed").checkpoint()
+    single = placed.filter("crossed and id = first").groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
     windows = docs.join(single, "id").mapInArrow(lambda b: windows_of(b, length), f"id {kind}, start int, window long, check long")
     earlier = windows.groupBy("window", "check").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     partly = windows.join(earlier, ["window", "check"]).filter("first < id").select("id", "start", F.lit(1).alias("windows"))
