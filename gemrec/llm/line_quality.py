@@ -21,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gemrec.llm import text as tx
@@ -188,13 +188,19 @@ def held_out(id_col: str = "doc_id"):
     return F.crc32(F.col(id_col).cast("string")) % 5 == 0
 
 
-def learn(docs: DataFrame, labels: DataFrame, learn_from: int = 4_000) -> Model:
-    """Fit a model on about ``learn_from`` labelled documents, drawn by their id's hash, none held out."""
+def learn(docs: DataFrame, labels: DataFrame, learn_from: int = 4_000, learn_bytes: int = 32 << 20) -> Model:
+    """Fit a model on about ``learn_from`` labelled documents, drawn by their id's hash, none held out.
+
+    Their texts come to one process, so together they have at most ``learn_bytes``; shorter ones go first.
+    """
     known = labels.filter(F.col("quality").isNotNull() & ~held_out()).select("doc_id", "quality")
     share = min(1.0, learn_from / max(1, known.count()))
     drawn = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").orderBy("doc_id").collect()
-    return fit([r.text for r in rows], np.array([r.quality for r in rows], float))
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    so_far = rows.withColumn("so_far", F.sum(size).over(Window.orderBy(size, "doc_id")))
+    chosen = so_far.filter(F.col("so_far") <= learn_bytes).orderBy("doc_id").collect()
+    return fit([r.text for r in chosen], np.array([r.quality for r in chosen], float))
 
 
 def document_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:

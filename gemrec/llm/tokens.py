@@ -19,6 +19,7 @@ import codecs
 import os
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import ahocorasick
@@ -33,8 +34,8 @@ from gemrec.llm import text as tx
 
 SPACE = "▁"
 UNIT = re.compile(f"{SPACE}+[^{SPACE}]*")
-#: Units that a process remembers before it drops those not met again since; longer ones are not kept.
-REMEMBERED, LONGEST = 300_000, 64
+#: Units that a task remembers before it drops those not met again since; longer ones are not kept.
+REMEMBERED, LONGEST = 200_000, 64
 #: Score of two pieces that never merge.
 NEVER = float("-inf")
 
@@ -63,6 +64,10 @@ class Tokenizer:
             self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
         self.spaces = sorted((len(p) for p in self.ids if not p.strip(SPACE)), reverse=True)
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all that was remembered of the texts so far."""
         self.fits: dict[tuple[str, str], bool] = {}
         self.shorter: dict[str, str] = {}
         self.known: dict[str, bytes] = {}
@@ -171,19 +176,40 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode every whole text: one row per input row with its id and ``ids``, an array of int."""
+@contextmanager
+def borrowed(model: bytes) -> Iterator[Tokenizer]:
+    """The process's tokenizer for one task; what it remembers is freed at the end of the task."""
+    own = tokenizer(model)
+    try:
+        yield own
+    finally:
+        own.forget()
+        pa.default_memory_pool().release_unused()
+
+
+def lists_of(ids: list[np.ndarray]) -> pa.ListArray:
+    """Rows of ids as an Arrow column."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)], dtype=np.int32)), pa.array(np.concatenate(ids)))
+
+
+def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
+    """Encode every whole text: one row per input row with its id and ``ids``, an array of int.
+
+    With ``decoded``, the ids are decoded again in the same pass, which adds ``text``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = tokenizer(model)
-        for block in tx.blocks(batches, "text"):
-            ids = [own.encode(text) for text in block.column("text").to_pylist()]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-            yield pa.RecordBatch.from_arrays([block.column("id"), lists], names=["id", "ids"])
+        with borrowed(model) as own:
+            for block in tx.blocks(batches, "text"):
+                ids = [own.encode(text) for text in block.column("text").to_pylist()]
+                columns = {"id": block.column("id"), "ids": lists_of(ids)}
+                if decoded:
+                    columns["text"] = pa.array([own.decode(x) for x in ids], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>").withColumnRenamed("id", id_col)
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>" + ", text string" * decoded
+    return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
 def decode(tokens: DataFrame, model: bytes, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
@@ -191,22 +217,21 @@ def decode(tokens: DataFrame, model: bytes, id_col: str = "doc_id", ids_col: str
     kept = tokens.drop("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = tokenizer(model)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                lists = part.column(ids_col).fill_null([])
-                ids, ends = lists.flatten().to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-                texts = [own.decode(ids[a:b]) for a, b in zip(ends[:-1] - ends[0], ends[1:] - ends[0])]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "text"])
+        with borrowed(model) as own:
+            for batch in batches:
+                for at in range(0, batch.num_rows, 256):
+                    part = batch.slice(at, 256)
+                    lists = part.column(ids_col).fill_null([])
+                    ids, ends = lists.flatten().to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
+                    texts = [own.decode(ids[a:b]) for a, b in zip(ends[:-1] - ends[0], ends[1:] - ends[0])]
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "text"])
 
     return kept.mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField("text", T.StringType())]))
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode all documents; per document the number of ids and digests of ids and decoded text."""
-    model = read_model()
-    decoded = decode(encode(spark.read.parquet(f"{data_dir}/documents.parquet"), model), model)
+    decoded = encode(spark.read.parquet(f"{data_dir}/documents.parquet"), read_model(), decoded=True)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
