@@ -43,9 +43,8 @@ def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode every text that stays and decode it: doc_id, source, lang, its ids, their number, and the digest of the decoded text."""
-    model = tokens.read_model()
-    encoded = tokens.encode(docs.select(F.struct("doc_id", "source", "lang").alias("doc"), "text"), model, "doc")
-    decoded = tokens.decode(encoded, model, "doc")
+    rows = docs.select(F.struct("doc_id", "source", "lang").alias("doc"), "text")
+    decoded = tokens.encode(rows, tokens.read_model(), "doc", decoded=True)
     return decoded.select("doc.*", "ids", F.size("ids").alias("n_tokens"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
