@@ -64,13 +64,13 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words(texts: pa.Array) -> Words:
-    """Find the words of every text."""
+def words(texts: pa.Array, between: np.ndarray = WHITE_SPACE) -> Words:
+    """Find the words of every text; ``between`` marks the bytes that are in no word."""
     data, offsets = utf8(texts)
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(data, offsets, none, none, np.zeros(len(offsets), np.int64))
-    inside = ~WHITE_SPACE[data]
+    inside = ~between[data]
     begins = np.zeros(len(data) + 1, bool)
     begins[offsets] = True
     opens = inside & (begins[:-1] | np.concatenate([[True], ~inside[:-1]]))
