@@ -13,6 +13,7 @@ whose customer or product was not trained are dropped when scoring.
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -76,20 +77,25 @@ def build_als(settings: AlsSettings = TUNED) -> ALS:
     return als
 
 
-#: Ratings that one block of the factor model holds; a fit has at least MLlib's ten blocks a side.
-RATINGS_PER_BLOCK, LEAST_BLOCKS = 1_000_000, 10
+#: Ratings for each pair of a customer block and a product block; a fit has at least MLlib's ten blocks a side.
+RATINGS_PER_PAIR, LEAST_BLOCKS = 100_000, 10
 
 
 def block_count(ratings: int) -> int:
-    """Blocks a side: they grow with the ratings, not with the cluster, so a rerun gives the same factors."""
-    return max(LEAST_BLOCKS, -(-ratings // RATINGS_PER_BLOCK))
+    """Blocks a side: ``blocks ** 2`` pairs share the ratings.
+
+    Every task keeps a buffer for each block of the other side, so the number of pairs is what has to stay in
+    proportion to the ratings: 10 billion of them get 317 blocks a side. It depends on nothing else, so a rerun
+    on another cluster gives the same factors.
+    """
+    return max(LEAST_BLOCKS, math.ceil(math.sqrt(ratings / RATINGS_PER_PAIR)))
 
 
-def fit_als(train_coded: DataFrame, settings: AlsSettings = TUNED) -> ALSModel:
-    """Fit ALS on encoded ratings (columns user, item, rating)."""
+def fit_als(train_coded: DataFrame, settings: AlsSettings = TUNED) -> ALSModel | None:
+    """Fit ALS on encoded ratings (columns user, item, rating); None where there is no rating to learn from."""
     data = train_coded.select("user", "item", F.col("rating").cast("float").alias("rating"))
-    blocks = settings.num_blocks or block_count(data.count())
-    return build_als(replace(settings, num_blocks=blocks)).fit(data)
+    ratings = data.count()
+    return build_als(replace(settings, num_blocks=settings.num_blocks or block_count(ratings))).fit(data) if ratings else None
 
 
 def factor_table(model: ALSModel, dictionary: DataFrame) -> DataFrame:
@@ -108,13 +114,13 @@ def known_pairs(test: DataFrame, train: DataFrame) -> DataFrame:
     return test.join(customers, on=CUSTOMER, how="left_semi").join(products, on=PRODUCT, how="left_semi")
 
 
-def predict_pairs(model: ALSModel, pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
+def predict_pairs(model: ALSModel | None, pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Score pairs; cold pairs (unseen customer or product) are dropped.
 
     Output: customer_id, product_id, rating, prediction.
     """
     coded = encode_ratings(pairs, dictionary)
-    scored = model.transform(coded)
+    scored = model.transform(coded) if model else coded.withColumn("prediction", F.lit(0.0)).limit(0)
     return scored.select(CUSTOMER, PRODUCT, F.col("rating").cast("int").alias("rating"),
                          F.col("prediction").cast("float").alias("prediction"))
 
@@ -136,20 +142,24 @@ def evaluate(test: DataFrame, train: DataFrame, predictions: DataFrame) -> DataF
     )
 
 
-def recommend_codes(model: ALSModel, n: int = 10) -> DataFrame:
-    """Top-n item codes per trained user, as MLlib ranks them: user, recommendations."""
-    return model.recommendForAllUsers(n)
+def recommend_codes(model: ALSModel, n: int = 10, users: DataFrame | None = None) -> DataFrame:
+    """Top-n item codes per trained user, or per user of ``users``, as MLlib ranks them: user, recommendations."""
+    return model.recommendForAllUsers(n) if users is None else model.recommendForUserSubset(users, n)
 
 
-def recommendation_lists(model: ALSModel, dictionary: DataFrame, id_map: DataFrame | None = None,
-                         n: int = 10) -> DataFrame:
-    """One ordered list per trained customer, as stored for serving.
+def recommendation_lists(model: ALSModel | None, dictionary: DataFrame, id_map: DataFrame | None = None,
+                         n: int = 10, customers: DataFrame | None = None) -> DataFrame:
+    """One ordered list per trained customer, as stored for serving; none without a model.
 
     Output: customer_id, recommendations array<struct<product_id_h int, rating float>>,
     ordered by rating descending, ties by product id. Product codes are those of
-    the product id map (``id_map``), or of the dictionary when none is given.
+    the product id map (``id_map``), or of the dictionary when none is given. With
+    ``customers`` (customer_id), only those get a list.
     """
-    recs = recommend_codes(model, n).select("user", F.posexplode("recommendations").alias("pos", "rec"))
+    if model is None:
+        return dictionary.sparkSession.createDataFrame([], "customer_id string, recommendations array<struct<product_id_h: int, rating: float>>")
+    asked = None if customers is None else _codes(dictionary, "customer", CUSTOMER, "user").join(customers, CUSTOMER, "left_semi").select("user")
+    recs = recommend_codes(model, n, asked).select("user", F.posexplode("recommendations").alias("pos", "rec"))
     items = _codes(dictionary, "product", PRODUCT, "item")
     flat = recs.select("user", F.col("rec.item").alias("item"), F.col("rec.rating").alias("rating")).join(
         items, on="item"

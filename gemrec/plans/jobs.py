@@ -11,6 +11,9 @@ replace them whole when rerun.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
+from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +23,12 @@ from gemrec.operators import features as feat
 from gemrec.operators import ids
 from gemrec.operators import interactions as inter
 from gemrec.operators import profiling as prof
+from gemrec.operators import purchases as pur
 from gemrec.operators import similarity as sim
-from gemrec.plans import serving
+from gemrec.plans import serving, versions
+from gemrec.plans.comparison import compare_recommenders
 from gemrec.plans.training import MAX_RECS, Artifacts, split_ratings, train_recommender as _train
-from gemrec.session import work_dir
+from gemrec.session import run_dir, work_dir
 from gemrec.sources import read_catalogue, read_orders, read_requests, save_table
 from gemrec.sources.sinks import save_customer_recs, save_product_features
 from gemrec.sources.sinks import save_id_map as store_id_map
@@ -140,11 +145,22 @@ def anchor_candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.candidate_scores(features, anchors)
 
 
+def _similar_lists(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    features = stored_features(spark, data_dir, job)
+    lists = sim.similar_products(features, sim.catalogue_anchors(features), k=10)
+    return save_table(lists, job_dir(spark, job, data_dir) + "/similar", sort_within=("anchor_id", "rank"))
+
+
 def similar_products_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most similar products for every catalogue product, stored keyed by anchor."""
-    features = stored_features(spark, data_dir, "similar_products_all")
-    lists = sim.similar_products(features, sim.catalogue_anchors(features), k=10)
-    return save_table(lists, job_dir(spark, "similar_products_all", data_dir) + "/lists", sort_within=("anchor_id", "rank"))
+    return _similar_lists(spark, data_dir, "similar_products_all")
+
+
+def similar_to_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products per customer most similar to what they bought, with the purchase behind each; stored by customer."""
+    bought = pur.customer_purchases(read_orders(spark, data_dir), read_catalogue(spark, data_dir))
+    lists = pur.similar_to_purchases(_similar_lists(spark, data_dir, "similar_to_purchases"), bought)
+    return save_table(lists, job_dir(spark, "similar_to_purchases", data_dir) + "/lists", sort_within=("customer_id", "rank"))
 
 
 def similar_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,9 +275,37 @@ def implicit_customer_recommendations(spark: SparkSession, data_dir: str) -> Dat
     return _lists_query(spark, data_dir, "implicit_customer_recommendations", cf.IMPLICIT)
 
 
+def recommender_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four recommenders measured by how well their lists predict held-out purchases."""
+    t, similar = _trained(spark, data_dir, "recommender_comparison"), _similar_lists(spark, data_dir, "recommender_comparison")
+    return compare_recommenders(t.ratings, t.dictionary, t.id_map, similar, t.art.root)
+
+
 # ------------------------------------------------------------ train and serve
 
 
+#: Ends of the weeks after which the recommender is trained again; the last version uses everything.
+WEEK_ENDS = tuple(datetime(2023, 1, day, tzinfo=timezone.utc) for day in (8, 15, 22, 29)) + (None,)
+
+
+def weekly_retraining(spark: SparkSession, data_dir: str, store: str | None = None, week_ends: Sequence[datetime | None] = WEEK_ENDS) -> DataFrame:
+    """Train and store one version of the recommender per week, and report what each can answer.
+
+    With ``store``, the folder of earlier versions, those that are complete stay as they are. Serving jobs
+    take a version's folder (``versions.version_dir``) as ``trained_dir``.
+    """
+    store = store or run_dir(spark, "weekly_retraining")
+    catalogue, orders, requests = read_catalogue(spark, data_dir), read_orders(spark, data_dir), read_requests(spark, data_dir)
+    rows = []
+    for version, before in enumerate(week_ends, 1):
+        summary = versions.train_version(catalogue, orders, store, version, before)
+        rows.append(summary.crossJoin(versions.answerable_requests(spark, requests, store, version)))
+    return reduce(DataFrame.unionByName, rows).select(
+        "version", "order_lines", "interaction_pairs", "train_pairs", "customers_with_lists", "scored_test_pairs",
+        "answerable_requests", "test_mae",
+    )
+
+
 def train_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole training job; returns its one-row report of counts and test error."""
     report = _train(read_catalogue(spark, data_dir), read_orders(spark, data_dir), job_dir(spark, "train_recommender", data_dir))

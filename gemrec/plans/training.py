@@ -9,6 +9,8 @@ Steps, all as one batch job with Parquet sinks (each replaced whole on rerun):
 4. ALS id dictionary (``dictionary/``) and fitted model (``model/``),
 5. one ordered recommendation list per trained customer (``customer_recs/``),
 6. a one-row report of counts and the held-out error.
+
+Without a training pair there is no model and no list, and the report says so.
 """
 
 from __future__ import annotations
@@ -73,7 +75,7 @@ def store_ratings(catalogue: DataFrame, orders: DataFrame, path: str) -> DataFra
     return save_table(split_ratings(catalogue, orders), path, sort_within=("customer_id",))
 
 
-def fit_recommender(ratings: DataFrame, dictionary: DataFrame, settings: cf.AlsSettings = cf.TUNED) -> ALSModel:
+def fit_recommender(ratings: DataFrame, dictionary: DataFrame, settings: cf.AlsSettings = cf.TUNED) -> ALSModel | None:
     train = ratings.where(F.col("split") == "train")
     return cf.fit_als(cf.encode_ratings(train, dictionary), settings)
 
@@ -95,7 +97,8 @@ def train_recommender(catalogue: DataFrame, orders: DataFrame, out_dir: str,
 
     dictionary = save_table(als_id_dictionary(ratings, id_map), art.dictionary, sort_within=("kind", "id"))
     model = fit_recommender(ratings, dictionary, settings)
-    model.write().overwrite().save(art.model)
+    if model:
+        model.write().overwrite().save(art.model)
 
     lists = save_customer_recs(cf.recommendation_lists(model, dictionary, id_map, n_recs), art.customer_recs)
     predictions = cf.predict_pairs(model, test, dictionary)
