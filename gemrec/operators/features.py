@@ -168,8 +168,22 @@ def numeric_features(catalogue: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def attach_vector(products: DataFrame, vectors: DataFrame, product: str = PRODUCT) -> DataFrame:
-    """Left join a vector computed elsewhere; the right side must be unique per product."""
-    return products.join(vectors.select(product, "vector"), on=product, how="left")
+    """Left join a vector computed elsewhere; null where a product has none.
+
+    ``vectors`` must have one row per product: a repeated product would repeat every row of ``products`` that
+    names it, so the job fails and names the product instead.
+    """
+    message = F.concat(F.lit("more than one vector for product "), F.col(product).cast("string"))
+    once = vectors.where(F.col(product).isNotNull()).groupBy(product).agg(F.any_value("vector").alias("vector"), F.count(F.lit(1)).alias("rows"))
+    checked = once.select(product, F.when(F.col("rows") == 1, F.col("vector")).otherwise(F.raise_error(message)).alias("vector"))
+    return products.join(checked, on=product, how="left")
+
+
+def product_vectors(features: DataFrame) -> DataFrame:
+    """One vector per product: the mean of its rows' vectors, which differ by size only."""
+    places = features.select(PRODUCT, F.posexplode("vector").alias("place", "value")).groupBy(PRODUCT, "place").agg(F.avg("value").alias("value"))
+    ordered = F.sort_array(F.collect_list(F.struct("place", "value")))
+    return places.groupBy(PRODUCT).agg(F.transform(ordered, lambda p: p["value"]).alias("vector"))
 
 
 def features_from_stats(catalogue: DataFrame, stats: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ shuffle join with skew splitting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gemrec.functions import split_bucket
@@ -122,6 +122,71 @@ def train_test_split(
     raise ValueError(f"unknown split method {method!r}")
 
 
+def distinct_lines(orders: DataFrame) -> DataFrame:
+    """Each order line once, however often it was loaded."""
+    return orders.dropDuplicates(["order_id", "line_no"])
+
+
+def traced_returns(lines: DataFrame, customer: str = CUSTOMER, product: str = PRODUCT) -> DataFrame:
+    """Returns of known customers with ``sold_at``, the time of their latest sale of the product until then.
+
+    A sale at the same time counts; without one the time is null. The latest sale is looked up within a day
+    first, then among the last sales of earlier days, so a pair with very many lines is split by day.
+    """
+    pair = [product, customer]
+    known = lines.where(F.col(customer).isNotNull() & F.col(product).isNotNull() & (F.col(QUANTITY) != 0)).select(
+        *pair, "dw_ts", (F.col(QUANTITY) < 0).alias("returned"), F.to_date("dw_ts").alias("day"))
+    sale = F.when(~F.col("returned"), F.col("dw_ts"))
+    so_far = Window.partitionBy(*pair, "day").orderBy("dw_ts", "returned").rowsBetween(Window.unboundedPreceding, 0)
+    returns = known.withColumn("same_day", F.max(sale).over(so_far)).where("returned").drop("returned")
+    days = known.groupBy(*pair, "day").agg(F.max(sale).alias("last"))
+    earlier = Window.partitionBy(*pair).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.withColumn("earlier", F.max("last").over(earlier)).drop("last").where("earlier is not null")
+    return returns.join(carried, [*pair, "day"], "left").select(*pair, "dw_ts", F.coalesce("same_day", "earlier").alias("sold_at"))
+
+
+def product_return_rates(orders: DataFrame, product: str = PRODUCT) -> DataFrame:
+    """Units sold and returned per product, and how long returned ones were kept.
+
+    Output: product_id, sold_units, returned_units, return_rate (null without a sale), return_lines,
+    traced_returns (those with an earlier sale to the same customer) and mean_days_kept (over these).
+    """
+    lines, units = distinct_lines(orders), F.col(QUANTITY)
+    totals = lines.where(F.col(product).isNotNull() & (units != 0)).groupBy(product).agg(
+        F.sum(F.greatest(units, F.lit(0))).alias("sold_units"),
+        F.sum(F.greatest(-units, F.lit(0))).alias("returned_units"),
+        F.count_if(units < 0).alias("return_lines"))
+    kept = F.timestamp_diff("MICROSECOND", F.col("sold_at"), F.col("dw_ts")) / (86_400 * 1e6)
+    traced = traced_returns(lines).where("sold_at is not null").groupBy(product).agg(
+        F.count(F.lit(1)).alias("traced_returns"), F.avg(kept).alias("mean_days_kept"))
+    return totals.join(traced, product, "left").select(
+        product, "sold_units", "returned_units",
+        F.when(F.col("sold_units") > 0, F.col("returned_units") / F.col("sold_units")).alias("return_rate"),
+        "return_lines", F.coalesce("traced_returns", F.lit(0).cast("long")).alias("traced_returns"), "mean_days_kept")
+
+
+PRODUCT_RETURN_RATES_SQL = """
+WITH lines AS (
+  SELECT DISTINCT order_id, line_no, customer_id, product_id, quantity, dw_ts FROM shop_orders
+  WHERE product_id IS NOT NULL AND quantity <> 0
+),
+sales AS (SELECT * FROM lines WHERE quantity > 0),
+traced AS (
+  SELECT r.product_id, r.order_id, r.line_no, epoch_us(r.dw_ts) - epoch_us(MAX(s.dw_ts)) AS kept
+  FROM lines r JOIN sales s ON s.product_id = r.product_id AND s.customer_id = r.customer_id AND s.dw_ts <= r.dw_ts
+  WHERE r.quantity < 0 GROUP BY r.product_id, r.order_id, r.line_no, r.dw_ts
+),
+totals AS (
+  SELECT product_id, SUM(greatest(quantity, 0))::BIGINT AS sold_units, SUM(greatest(-quantity, 0))::BIGINT AS returned_units,
+         COUNT(*) FILTER (WHERE quantity < 0) AS return_lines
+  FROM lines GROUP BY product_id
+),
+days AS (SELECT product_id, COUNT(*) AS traced_returns, AVG(kept / 86400000000.0) AS mean_days_kept FROM traced GROUP BY product_id)
+SELECT t.product_id, sold_units, returned_units, CASE WHEN sold_units > 0 THEN returned_units / sold_units END AS return_rate,
+       return_lines, coalesce(traced_returns, 0) AS traced_returns, mean_days_kept
+FROM totals t LEFT JOIN days d ON d.product_id = t.product_id
+"""
+
 BUILD_INTERACTIONS_SQL = """
 SELECT customer_id, product_id, 1 AS rating
 FROM shop_orders

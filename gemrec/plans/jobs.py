@@ -88,6 +88,11 @@ def unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return inter.unsold_products(read_catalogue(spark, data_dir), read_orders(spark, data_dir))
 
 
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold and returned per product, with the days that returned ones were kept."""
+    return inter.product_return_rates(read_orders(spark, data_dir))
+
+
 # -------------------------------------------------------------------- features
 
 
@@ -121,6 +126,12 @@ def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_features(spark, data_dir)
 
 
+def order_line_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale lines with the feature vector of their product, as input to models of baskets or customers."""
+    vectors = feat.product_vectors(stored_features(spark, data_dir, "order_line_vectors"))
+    return feat.attach_vector(inter.sales_only(read_orders(spark, data_dir)), vectors)
+
+
 # ------------------------------------------------------------------ similarity
 
 

@@ -155,7 +155,7 @@ def test_single_product_catalogue_has_no_candidates(spark):
 
 
 def test_blocks_grow_with_the_ratings():
-    assert [cf.block_count(n) for n in (0, 5_000_000, 10_000_001, 10**9)] == [10, 10, 11, 1000]
+    assert [cf.block_count(n) for n in (0, 5_000_000, 10_000_001, 10**9, 10**10)] == [10, 10, 11, 100, 317]
 
 
 def test_serving_from_an_earlier_training_run(spark, sf001, tmp_path):
