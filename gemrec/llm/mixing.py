@@ -1,18 +1,24 @@
 """Mix sources to target weights by iterative proportional fitting, then sample documents.
 
-The tokens of all documents are summed in cells of source, language and topic. Raking scales the
-cells until their sums over each of the three match the target shares. A cell's ratio of wanted to
-present tokens, times one factor for all, is the chance of its documents to stay. The factor is the
-largest one at which no chance exceeds 1, so the sample is expected to match the targets. A caller may
-ask for another part of all tokens. If that is more, chances are cut to 1, groups that are too small
-miss their targets, and a warning says so.
-
-By default the targets are the present shares, flattened: each share to the power of ``POWER``. That
-holds back a source that crowds out the others and leaves a balanced table nearly as it is.
-
-A null source, language or topic is a group of its own. Documents without a token have a chance of
-1. Whether a document stays depends on its id and the seed alone, so rows that repeat an id stay or
-go together, and a rerun gives the same sample. Everything is DataFrame operations.
+The tokens of all documents are summed in cells of source, language and topic. Raking scales the cells'
+chances to stay until the expected tokens of each source, language and topic match their targets. No chance exceeds
+1: a cell that would need more stays whole, and the others of its groups make up for it in the next pass.
+
+How much stays in all follows from the targets: as much as they allow, but for groups too small to matter.
+Groups that together hold at most ``SPARED`` of a dimension's target weight don't hold the others back; they stay
+whole, and a warning names all groups that miss their target. So a few documents more or less change little. A caller
+may ask for another part of all tokens.
+
+By default the targets are the present shares, flattened: each share to the power of ``POWER``. That holds
+back a source that crowds out the others and leaves a balanced table nearly as it is.
+
+Topics are learned: a document's words are counted in ``SLOTS`` hashed slots, the mean of its language is
+taken off, and k-means splits a bounded sample into ``TOPICS`` groups at most, the large ones first. All
+documents are then assigned to them.
+
+A null source, language or topic is a group of its own; documents without a word have no topic and always
+stay. Whether a document stays depends on its id and the seed alone, so rows that repeat an id with the same
+source, language and text stay or go together. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -20,6 +26,10 @@ from __future__ import annotations
 import warnings
 from functools import reduce
 
+from pyspark.ml.clustering import BisectingKMeans
+from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,106 +38,136 @@ from gemrec.session import checkpoint_dir
 DIMENSIONS = ("source", "lang", "topic")
 #: Exponent of the default targets: 1 keeps the present shares, 0 makes all groups equal.
 POWER = 0.8
-
-#: Topics by the words or marks that name them; the first match counts, and the rest is general.
-TOPICS = {
-    "legal": r"(?i)licen[sc]e|copyright|all rights reserved",
-    "contact": r"[\w.]+@[\w.]+\.[a-z]{2}|\+?\d[\d ()-]{8,}\d",
-    "tables": r"\|[^|\n]+\|[^|\n]+\|",
-    "dialogue": r"(?m)^\s*(?:-|\w+:) .*\n\s*(?:-|\w+:) ",
-}
+#: Part of a dimension's target weight whose groups may miss their targets for the sake of the others.
+SPARED = 0.01
+#: Number of topics, slots that words are counted in, and documents that topics are learned from.
+TOPICS, SLOTS, LEARN_FROM = 8, 64, 20_000
+
+
+def with_topics(docs: DataFrame, count: int = TOPICS, learn_from: int = LEARN_FROM) -> DataFrame:
+    """Each document's doc_id, source, lang, ``tokens`` (its words) and ``topic``, null without a word."""
+    rows = docs.select("doc_id", "source", "lang", F.coalesce("text", F.lit("")).alias("text"))
+    for step in (
+        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\x20\x09-\x0D]+", gaps=False),
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=SLOTS),
+        Normalizer(inputCol="counts", outputCol="slots"),
+    ):
+        rows = step.transform(rows)
+    profile = vector_to_array("slots", "float32").alias("profile")
+    rows = rows.select("doc_id", "source", "lang", F.size("words").cast("long").alias("tokens"), profile).checkpoint()
+    some = rows.filter("tokens > 0")
+    means = some.groupBy(F.col("lang").alias("__lang")).agg(vector_to_array(Summarizer.mean(array_to_vector("profile"))).alias("mean"))
+    centred = some.join(means, F.col("lang").eqNullSafe(F.col("__lang"))).select(
+        "doc_id", "source", "lang", "tokens", array_to_vector(F.zip_with("profile", "mean", lambda a, b: a - b)).alias("features"))
+    share = min(1.0, learn_from / max(1, some.count()))
+    drawn = centred.filter(F.pmod(F.xxhash64("doc_id", "tokens"), F.lit(1_000_000)) < int(share * 1_000_000))
+    none = F.lit(None).cast("string").alias("topic")
+    if drawn.isEmpty():
+        return rows.select("doc_id", "source", "lang", "tokens", none)
+    found = BisectingKMeans(k=count, seed=1, maxIter=5, minDivisibleClusterSize=0.05).fit(drawn).transform(centred)
+    named = found.select("doc_id", "source", "lang", "tokens", F.concat(F.lit("topic "), F.col("prediction") + 1).alias("topic"))
+    return named.unionByName(rows.filter("tokens = 0").select("doc_id", "source", "lang", "tokens", none))
 
 
-def topic_of(text: Column, topics: dict[str, str] = TOPICS) -> Column:
-    """The first topic whose pattern the whole text holds, else ``general``."""
-    return reduce(lambda rest, t: F.when(text.rlike(topics[t]), t).otherwise(rest), reversed(topics), F.lit("general"))
+def default_targets(cells: DataFrame, dimension: str, power: float = POWER) -> DataFrame:
+    """Target shares of one dimension: its groups' tokens to the power of ``power``, in proportion."""
+    return cells.filter("tokens > 0").groupBy(dimension).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("target"))
 
 
-def token_count(text: Column) -> Column:
-    """Number of words of the whole text; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+def group_targets(cells: DataFrame, name: str, wanted: DataFrame) -> DataFrame:
+    """Groups of one dimension: ``group``, ``present`` tokens and ``share``, their part of the target weight."""
+    present = cells.groupBy(F.col(name).alias("group")).agg(F.sum("tokens").alias("present"))
+    table = wanted.select(F.col(name).alias("__group"), "target")
+    joined = present.join(table, F.col("group").eqNullSafe(F.col("__group")), "left").drop("__group").fillna(0.0, ["target"])
+    whole = joined.agg(F.sum("target").alias("whole"))
+    return joined.crossJoin(F.broadcast(whole)).select("group", "present", F.coalesce(F.try_divide("target", "whole"), F.lit(0.0)).alias("share"))
 
 
-def default_targets(cells: DataFrame, dimension: str, power: float = POWER) -> DataFrame:
-    """Target shares of one dimension: present shares to the power of ``power``, summing to 1."""
-    sums = cells.groupBy(dimension).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("target"))
-    return sums.withColumn("target", F.col("target") / F.sum("target").over(Window.partitionBy()))
+def largest_sample(groups: DataFrame, spared: float = SPARED) -> float | None:
+    """The most tokens at which groups with at most ``spared`` of the target weight miss their targets."""
+    limit = F.percentile(F.log("limit"), F.lit(spared), F.ceil(F.col("share") * 1_000_000).cast("long"))
+    held = groups.filter("share > 0 and present > 0").withColumn("limit", F.col("present") / F.col("share"))
+    return held.agg(F.exp(limit)).first()[0]
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-4, rounds: int = 30) -> DataFrame:
-    """Add ``weight`` to ``cells``: tokens scaled so that the shares of each dimension match its targets.
+def wanted_tokens(groups: DataFrame, size: float) -> DataFrame:
+    """Add ``wanted`` to groups: ``size`` tokens in proportion to their shares, but for those that stay whole.
 
-    ``targets`` has for each dimension a table (dimension, target). A group without a target gets no
-    weight. Stops when no share is off by more than ``tolerance``, or after ``rounds`` passes where
-    the targets contradict each other.
+    Groups are filled by rising present tokens for each unit of share. What the full ones lack goes to the rest.
+    """
+    limit = F.when(F.col("share") > 0, F.col("present") / F.col("share"))
+    rising = Window.orderBy(F.col("share") == 0, limit, "group")
+    before = rising.rowsBetween(Window.unboundedPreceding, -1)
+    full, rest = F.coalesce(F.sum("present").over(before), F.lit(0)), 1 - F.coalesce(F.sum("share").over(before), F.lit(0.0))
+    level = F.when((F.col("share") > 0) & (rest > 1e-12), (size - full) / rest)
+    leveled = groups.withColumn("__level", level).withColumn("__limit", limit)
+    common = leveled.agg(F.max(F.when(F.col("__level") <= F.col("__limit"), F.col("__level"))).alias("__common"))
+    part = F.coalesce(F.col("__common") * F.col("share"), F.col("present"))
+    return leveled.crossJoin(F.broadcast(common)).select(*groups.columns, F.least(part, F.col("present")).alias("wanted"))
+
+
+def rake(cells: DataFrame, groups: dict[str, DataFrame], size: float, tolerance: float = 1e-3, rounds: int = 40) -> DataFrame:
+    """Add ``chance`` to ``cells``, so that each group is expected to keep its ``wanted`` tokens, ``size`` in all.
+
+    ``groups`` come from ``wanted_tokens``. Stops when no group is off by more than ``tolerance`` of ``size``, or when
+    passes stop helping, as the targets contradict each other.
     """
-    checkpoint_dir(cells.sparkSession)
-    fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
-    for name, wanted in targets.items():
-        table = wanted.select(F.col(name).alias("__group"), F.col("target").alias(f"__{name}"))
-        fitted = fitted.join(table, F.col(name).eqNullSafe(F.col("__group")), "left").drop("__group").fillna(0.0, [f"__{name}"])
-    fitted = fitted.checkpoint()
+    total = cells.agg(F.sum("tokens")).first()[0] or 1
+    fitted, full = cells.withColumn("pull", F.lit(size / total)), F.col("pull") >= 1
+    for name, table in groups.items():
+        wanted = table.select(F.col("group").alias("__group"), F.col("wanted").alias(f"__{name}"))
+        fitted = fitted.join(wanted, F.col(name).eqNullSafe(F.col("__group"))).drop("__group")
+    fitted, last = fitted.checkpoint(), float("inf")
     for _ in range(rounds):
-        gaps = []
-        for name in targets:
-            share = F.sum("weight").over(Window.partitionBy(name))
-            fitted = fitted.withColumn("__share", share)
-            gaps.append(f"__gap_{name}")
-            fitted = fitted.withColumn(gaps[-1], F.abs(F.col("__share") - F.col(f"__{name}")))
-            fitted = fitted.withColumn("weight", F.when(F.col("__share") > 0, F.col("weight") * F.col(f"__{name}") / F.col("__share")).otherwise(0.0))
-        fitted = fitted.drop("__share").checkpoint()
+        for name in groups:
+            own, wanted = Window.partitionBy(name), F.col(f"__{name}")
+            fitted = fitted.withColumn("__full", F.sum(F.when(full, F.col("tokens")).otherwise(0)).over(own)).withColumn(
+                "__part", F.sum(F.when(full, 0.0).otherwise(F.col("tokens") * F.col("pull"))).over(own))
+            room, now = wanted - F.col("__full"), F.col("__full") + F.col("__part")
+            factor = F.when((room > 0) & (F.col("__part") > 0), room / F.col("__part")).when((room >= 0) | (now == 0), 1.0).otherwise(wanted / now)
+            fitted = fitted.withColumn(f"__gap_{name}", F.abs(now - wanted)).withColumn("pull", F.col("pull") * factor)
+        gaps = [f"__gap_{name}" for name in groups]
+        fitted = fitted.drop("__full", "__part").checkpoint()
         worst = fitted.agg(F.max(F.greatest(*gaps, F.lit(0.0)))).first()[0]
         fitted = fitted.drop(*gaps)
-        if worst is None or worst <= tolerance:
+        if worst is None or worst <= tolerance * size or worst > 0.9 * last:
             break
-    return fitted.select(*cells.columns, "weight")
-
+        last = worst
+    return fitted.withColumn("chance", F.when(F.col("tokens") == 0, 1.0).otherwise(F.least(F.col("pull"), F.lit(1.0)))).select(*cells.columns, "chance")
 
-def largest_part(fitted: DataFrame) -> float:
-    """The largest part of all tokens that can stay with chances proportional to weight over tokens."""
-    ratio = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens"))
-    part = fitted.agg(F.try_divide(F.sum("weight"), F.max(ratio) * F.sum("tokens"))).first()[0]
-    return 1.0 if part is None else min(1.0, part)
 
-
-def chances(fitted: DataFrame, keep: float) -> DataFrame:
-    """Add ``chance`` to raked cells: proportional to weight over tokens, at most 1, ``keep`` of the tokens in all.
-
-    Cells are taken by falling ratio. Those before the cut stay whole; the rest shares what remains.
-    """
-    ratio = fitted.withColumn("__ratio", F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0))
-    falling = Window.orderBy(F.desc("__ratio"), *DIMENSIONS).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy()
-    before = (F.coalesce(F.sum(x).over(falling), F.lit(0.0)) for x in ("tokens", "weight"))
-    tokens, weight = before
-    factor = (keep * F.sum("tokens").over(whole) - tokens) / F.greatest(F.sum("weight").over(whole) - weight, F.lit(1e-300))
-    cut = ratio.withColumn("__factor", factor).withColumn("__fits", F.col("__factor") * F.col("__ratio") <= 1)
-    common = F.max(F.when(F.col("__fits"), F.col("__factor"))).over(whole)
-    chance = F.when(F.col("tokens") == 0, 1.0).when(common.isNull(), 1.0).otherwise(F.least(F.lit(1.0), common * F.col("__ratio")))
-    return cut.withColumn("chance", chance).drop("__ratio", "__factor", "__fits")
+def missed_targets(fitted: DataFrame, name: str, groups: DataFrame, size: float, slack: float = 0.02) -> list[str]:
+    """The first hundred groups of a dimension whose expected tokens are off their target by more than ``slack`` of it."""
+    kept = fitted.groupBy(F.col(name).alias("__group")).agg(F.sum(F.col("tokens") * F.col("chance")).alias("kept"))
+    off = kept.join(groups, F.col("__group").eqNullSafe(F.col("group"))).filter(F.abs(F.col("kept") - F.col("share") * size) > slack * F.col("share") * size)
+    return [f"{name} {r.group}" for r in off.orderBy(F.desc("share"), "group").limit(100).collect()]
 
 
 def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep: float | None = None, seed: int = 42) -> DataFrame:
     """The chance of every document to stay in the mixture, and whether it does.
 
-    One row per input row: doc_id, source, lang, topic, ``tokens``, ``chance`` and ``kept``. ``keep`` is
-    the part of all tokens that is expected to stay; by default the largest that meets the targets.
+    ``targets`` has tables (dimension, target) for the dimensions to balance; other dimensions are left free. One
+    row per input row: doc_id, source, lang, topic, ``tokens``, ``chance`` and ``kept``. ``keep`` is the part
+    of all tokens that is expected to stay; by default as much as the targets allow.
     """
     checkpoint_dir(docs.sparkSession)
-    text = F.col("text")
-    rows = docs.select("doc_id", "source", "lang", topic_of(F.coalesce(text, F.lit(""))).alias("topic"), token_count(text).alias("tokens")).checkpoint()
+    rows = with_topics(docs).checkpoint()
     cells = rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).checkpoint()
     targets = targets or {d: default_targets(cells, d) for d in DIMENSIONS}
-    fitted = rake(cells, targets)
-    most = largest_part(fitted)
-    if keep is not None and keep > most:
-        warnings.warn(f"keeping {keep:.1%} of the tokens misses the targets of small groups; at most {most:.1%} can stay")
-    table = chances(fitted, most if keep is None else keep).select(*[F.col(d).alias(f"__{d}") for d in DIMENSIONS], "chance")
+    groups = {name: group_targets(cells, name, wanted).checkpoint() for name, wanted in targets.items()}
+    whole = cells.agg(F.sum("tokens")).first()[0] or 0
+    size = keep * whole if keep is not None else min([whole, *(s for g in groups.values() if (s := largest_sample(g)) is not None)])
+    groups = {name: wanted_tokens(table, float(size)).checkpoint() for name, table in groups.items()}
+    fitted = rake(cells, groups, float(size))
+    missed = [group for name, table in groups.items() for group in missed_targets(fitted, name, table, size)]
+    if missed:
+        warnings.warn(f"these groups miss their target weights: {', '.join(missed)}")
+    table = fitted.select(*[F.col(d).alias(f"__{d}") for d in DIMENSIONS], "chance")
     same = reduce(Column.__and__, [F.col(d).eqNullSafe(F.col(f"__{d}")) for d in DIMENSIONS])
     draw = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     joined = rows.join(table, same).drop(*[f"__{d}" for d in DIMENSIONS])
     joined = joined.withColumn("chance", F.when(F.col("tokens") == 0, 1.0).otherwise(F.col("chance")))
-    return joined.withColumn("kept", draw < F.col("chance"))
+    return joined.select("doc_id", *DIMENSIONS, "tokens", "chance", (draw < F.col("chance")).alias("kept"))
 
 
 def sample(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep: float | None = None, seed: int = 42) -> DataFrame:
