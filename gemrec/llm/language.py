@@ -27,6 +27,8 @@ SIZE = 1024
 UNKNOWN = "und"
 #: Letters share this many codes; code 0 stands between words. Rare letters may share a code.
 CODES = 509
+#: Trigrams whose vectors are in memory at once; a text in Chinese may hold several hundred thousand.
+TRIGRAMS = 4096
 
 
 @lru_cache(maxsize=1)
@@ -63,10 +65,12 @@ def text_vectors(texts: pa.Array) -> np.ndarray:
             rows.append(row)
     if rows:
         known, at = np.unique(np.concatenate(grams), return_inverse=True)
-        table, begin = trigram_vectors(known), 0
-        for row, count in zip(rows, counts):
-            vectors[row] = count @ table[at[begin : begin + len(count)]]
-            begin += len(count)
+        places = np.split(at, np.cumsum([len(count) for count in counts])[:-1])
+        for low in range(0, len(known), TRIGRAMS):
+            table = trigram_vectors(known[low : low + TRIGRAMS])
+            for row, count, own in zip(rows, counts, places):
+                a, b = np.searchsorted(own, (low, low + TRIGRAMS))
+                vectors[row] += count[a:b] @ table[own[a:b] - low]
     return vectors
 
 

@@ -10,7 +10,8 @@ range into one; ranges follow each other, so the whole index is ordered. Bounds
 and page, so the captures of one busy URL may spread over several ranges.
 
 A null html is an empty payload; a null url has an empty key. Pages are captured one second apart in
-the order of their ids unless a column gives the time. Ids must be unique and not null.
+the order of their ids unless a column gives the time. Every row gives one record: rows that repeat an id do
+so too, and a page without an id has a record without one, captured first, that no other refers to.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from gemrec.session import run_dir
 END = "\r\n\r\n"
 #: Payload that a file should hold on average at most, in bytes.
 FILE_BYTES = 32 << 20
+#: Compressed archives whose captures one task merges, in bytes; this bounds what it holds.
+RANGE_BYTES = 16 << 20
 FIRST_CAPTURE = "2024-01-01 00:00:00"
 
 
@@ -56,15 +59,16 @@ def header(name: str, value: Column) -> Column:
 
 def records(pages: DataFrame, captured: Column | None = None) -> DataFrame:
     """One WARC record for each page, as text without the closing blank line."""
-    time = captured if captured is not None else F.timestamp_seconds(F.unix_timestamp(F.lit(FIRST_CAPTURE)) + F.col("page_id"))
+    time = captured if captured is not None else F.timestamp_seconds(F.unix_timestamp(F.lit(FIRST_CAPTURE)) + F.coalesce("page_id", F.lit(0)))
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"))
-    hashes = rows.select("page_id", F.sha1("html").alias("hash"), F.octet_length("html").alias("bytes"))
+    rows = rows.withColumn("hash", F.sha1("html"))
+    hashes = rows.select("page_id", "hash", F.octet_length("html").alias("bytes")).distinct()
     last = hashes.groupBy("hash", "bytes").agg(F.max("page_id").alias("response"))
-    marked = hashes.join(last, ["hash", "bytes"]).select("page_id", "hash", "response")
-    both = rows.join(marked, "page_id")
-    revisit = F.col("page_id") != F.col("response")
+    marked = hashes.join(last, ["hash", "bytes"]).select(F.col("page_id").alias("__page"), F.col("hash").alias("__hash"), "response")
+    both = rows.join(marked, F.col("page_id").eqNullSafe(F.col("__page")) & (F.col("hash") == F.col("__hash")))
+    revisit = F.col("response").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("response"))
     body = F.when(revisit, F.lit("")).otherwise(F.col("html"))
-    name = F.concat(F.lit("<urn:page:"), F.col("page_id"), F.lit(">"))
+    name = F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))
     text = F.concat(
         F.lit("WARC/1.1\r\n"),
         header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
@@ -106,8 +110,14 @@ def parse(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def page_of(name: str | None) -> int | None:
-    """The page id in a record's name."""
-    return int(name.removeprefix("<urn:page:").removesuffix(">")) if name else None
+    """The page id in a record's name, if it has one."""
+    number = (name or "").removeprefix("<urn:page:").removesuffix(">")
+    return int(number) if number else None
+
+
+def place(capture: tuple) -> tuple:
+    """What captures are ordered by: URL key, time and page, null first."""
+    return capture[0], capture[1], capture[2] is not None, capture[2] or 0
 
 
 def captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +132,7 @@ def captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     raise ValueError(f"the payload of page {page} does not match its digest")
                 url = fields.get("WARC-Target-URI")
                 rows.append((url_key(url), fields["WARC-Date"], page, url, int(fields["Payload-Length"]), stored, fields["WARC-Type"], refers))
-            rows.sort(key=lambda r: r[:3])
+            rows.sort(key=place)
             names = ["url_key", "captured", "page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"]
             kinds = [pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64()]
             columns = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 8, kinds)]
@@ -164,17 +174,23 @@ def merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keys = list(zip(*(table.column(c).to_pylist() for c in ("url_key", "captured", "page_id"))))
     runs: dict[str, list] = {}
     for row, run in enumerate(table.column("run").to_pylist()):
-        runs.setdefault(run, []).append((keys[row], row))
+        runs.setdefault(run, []).append((place(keys[row]), row))
+    # Runs come as they were sorted, unless a shuffle block was late; sorting them costs one look at each row.
     order = [row for _, row in merge([iter(sorted(run)) for run in runs.values()])]
     yield from table.drop(["run"]).take(pa.array(order, pa.int64())).to_batches()
 
 
+def files_of(spark: SparkSession, path: str) -> DataFrame:
+    """The archive files below ``path``; their content is only read where it is selected."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
+
+
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     """All captures of the archives below ``path``, ordered by URL key, time and page."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("path", "content")
+    files = files_of(spark, path).select("path", "content")
     schema = "url_key string, captured string, page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    found = files.mapInArrow(captures, f"{schema}, run string")
-    return found.repartitionByRange("url_key", "captured", "page_id").mapInArrow(merge_range, schema)
+    found, size = files.mapInArrow(captures, f"{schema}, run string"), files_of(spark, path).agg(F.sum("length")).first()[0]
+    return found.repartitionByRange(max(1, -(-(size or 0) // RANGE_BYTES)), "url_key", "captured", "page_id").mapInArrow(merge_range, schema)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 
 from gemrec.llm import language
@@ -35,3 +37,14 @@ def test_prototype_is_the_sum_of_bound_letters():
     a, b = (int(language.letter_codes()[ord(c)]) for c in "ab")
     expected = first[0] * second[a] * third[b] + first[a] * second[b] * third[0]
     assert np.array_equal(vector, expected.astype(np.float32))
+
+
+def test_long_text_without_spaces_needs_little_memory():
+    """A made-up megabyte of random Chinese characters, nearly all of whose trigrams differ."""
+    text = "".join(map(chr, np.random.default_rng(1).integers(0x4E00, 0x9FA5, 330_000)))
+    short = language.text_vectors(language.pa.array([text[:3_000], "a b"]))
+    tracemalloc.start()
+    vector = language.text_vectors(language.pa.array([text]))[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300 << 20 and vector.any() and short.any(1).all()

@@ -47,6 +47,14 @@ def test_odd_pages(spark, tmp_path):
     assert warc.read_index(spark, str(tmp_path / "b")).count() == 0
 
 
+def test_missing_and_repeated_ids_give_a_record_each(spark, tmp_path):
+    rows = [(None, "http://a.org", "x"), (None, "http://a.org", "x"), (None, "http://b.org", "alone"), (4, None, "x"), (3, None, "x"), (3, None, "x"), (3, None, "y")]
+    warc.write(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "a"))
+    got = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.read_index(spark, str(tmp_path / "a")).collect()]
+    expected = [(None, 1, "revisit", 4)] * 2 + [(None, 5, "response", None), (4, 1, "response", None)] + [(3, 1, "revisit", 4)] * 2 + [(3, 1, "response", None)]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
 def test_merge_of_runs():
     rng = random.Random(1)
     for count in (0, 1, 2, 3, 7, 16):
