@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from gemrec.llm import exact, line_quality, mixing, near, tokens
 from gemrec.session import run_dir
 
-#: Part of all tokens that the source mixture keeps, even where small groups then miss their targets.
-KEEP_TOKENS = 0.8
-
 
 def keep_good_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose lines are bad for the most part, as learned from the labelled ones."""
@@ -37,8 +34,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics come near their target weights."""
-    return mixing.sample(docs, keep=KEEP_TOKENS)
+    """Sample documents so that sources, languages and topics meet their target weights."""
+    return mixing.sample(docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
