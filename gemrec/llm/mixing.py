@@ -60,7 +60,7 @@ def with_topics(docs: DataFrame, count: int = TOPICS, learn_from: int = LEARN_FR
     centred = some.join(means, F.col("lang").eqNullSafe(F.col("__lang"))).select(
         "doc_id", "source", "lang", "tokens", array_to_vector(F.zip_with("profile", "mean", lambda a, b: a - b)).alias("features"))
     share = min(1.0, learn_from / max(1, some.count()))
-    drawn = centred.filter(F.pmod(F.xxhash64("doc_id", "tokens"), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = centred.filter(F.pmod(F.xxhash64("doc_id", "tokens"), F.lit(1_000_000)) < int(share * 1_000_000)).checkpoint()
     none = F.lit(None).cast("string").alias("topic")
     if drawn.isEmpty():
         return rows.select("doc_id", "source", "lang", "tokens", none)
