@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gemrec.operators import baskets, cleaning
 from gemrec.operators import collaborative as cf
 from gemrec.operators import features as feat
 from gemrec.operators import ids
@@ -26,7 +27,7 @@ from gemrec.operators import profiling as prof
 from gemrec.operators import purchases as pur
 from gemrec.operators import similarity as sim
 from gemrec.plans import serving, versions
-from gemrec.plans.comparison import compare_recommenders
+from gemrec.plans.comparison import compare_recommenders, compare_weights
 from gemrec.plans.training import MAX_RECS, Artifacts, split_ratings, train_recommender as _train
 from gemrec.session import run_dir, work_dir
 from gemrec.sources import read_catalogue, read_orders, read_requests, save_table
@@ -93,6 +94,17 @@ def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return inter.product_return_rates(read_orders(spark, data_dir))
 
 
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product, the ten it shares orders with more often than chance explains; baskets are stored."""
+    held = baskets.order_baskets(read_orders(spark, data_dir), read_catalogue(spark, data_dir))
+    return baskets.bought_together(save_table(held, job_dir(spark, "bought_together", data_dir) + "/baskets"))
+
+
+def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean record per product: sizes gathered, spellings united, gaps filled, contradictions named."""
+    return cleaning.clean_products(read_catalogue(spark, data_dir))
+
+
 # -------------------------------------------------------------------- features
 
 
@@ -292,6 +304,16 @@ def recommender_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_recommenders(t.ratings, t.dictionary, t.id_map, similar, t.art.root)
 
 
+def distance_weight_search(spark: SparkSession, data_dir: str, cat_percents: Sequence[int] = range(0, 101, 10)) -> DataFrame:
+    """Which weights of the two distances give the lists that best predict held-out purchases."""
+    root = job_dir(spark, "distance_weight_search", data_dir)
+    ratings = save_table(split_ratings(read_catalogue(spark, data_dir), read_orders(spark, data_dir)), f"{root}/ratings")
+    features = stored_features(spark, data_dir, "distance_weight_search")
+    weights = [(percent / 100, 1 - percent / 100) for percent in cat_percents]
+    similar = sim.similar_products_by_weight(features, sim.catalogue_anchors(features), weights)
+    return compare_weights(ratings, save_table(similar, f"{root}/similar", sort_within=("setting", "anchor_id")), cat_percents, root)
+
+
 # ------------------------------------------------------------ train and serve
 
 
@@ -365,6 +387,15 @@ def serve_requests(spark: SparkSession, data_dir: str, trained_dir: str | None =
     )
 
 
+def followed_recommendations(spark: SparkSession, data_dir: str, trained_dir: str | None = None) -> DataFrame:
+    """How often customers went on to view what each list recommended, by position."""
+    art = trained_artifacts(spark, data_dir, "followed_recommendations", trained_dir)
+    requests = read_requests(spark, data_dir)
+    answers = serving.serve_requests(
+        requests.where(F.col("customer_id").isNotNull()), *(spark.read.parquet(p) for p in (art.features, art.customer_recs, art.id_map)))
+    return serving.followed_recommendations(answers, requests)
+
+
 # ------------------------------------------------------------------ profiles
 
 

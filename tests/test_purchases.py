@@ -13,7 +13,8 @@ import pytest
 
 from gemrec.operators import collaborative as cf
 from gemrec.operators import purchases as pur
-from gemrec.plans import jobs, versions
+from gemrec.operators import similarity as sim
+from gemrec.plans import jobs, serving, versions
 from gemrec.sources import read_catalogue, read_orders
 
 
@@ -110,3 +111,36 @@ def test_versions_are_kept_and_serve_without_training(spark, sf001, tmp_path, mo
     served = jobs.serve_requests(spark, sf001, versions.version_dir(store, 2)).where("list = 'personalised' and rank = 1")
     assert served.count() == rows[1].answerable_requests
 
+
+
+def test_weights_are_chosen_by_held_out_purchases(spark, sf001):
+    rows = {r.cat_percent: r for r in jobs.distance_weight_search(spark, sf001).collect()}
+    assert sorted(rows) == list(range(0, 101, 10)) and len({r.customers for r in rows.values()}) == 1
+    compared = jobs.recommender_comparison(spark, sf001).where("recommender = 'similar'").first()
+    assert tuple(rows[80])[1:5] == pytest.approx(tuple(compared)[1:5])
+    best = max(rows.values(), key=lambda r: (round(r.ndcg, 9), r.cat_percent))
+    assert [r.cat_percent for r in rows.values() if r.chosen] == [best.cat_percent]
+
+
+@pytest.mark.parametrize("max_product_rows", [4096, 2])
+def test_lists_by_weight_equal_those_of_each_weight(spark, odd, max_product_rows):
+    features, weights = jobs.product_features(spark, odd), [(0.0, 1.0), (0.35, 0.65), (1.0, 0.0)]
+    anchors = sim.catalogue_anchors(features).where("hash(anchor_id) % 5 = 0")
+    together = sim.similar_products_by_weight(features, anchors, weights, max_product_rows=max_product_rows)
+    found = sorted(tuple(r) for r in together.select("setting", "anchor_id", "rank", "product_id").collect())
+    apart = [(i, *r) for i, pair in enumerate(weights)
+             for r in sim.similar_products(features, anchors, weights=pair).select("anchor_id", "rank", "product_id").collect()]
+    assert found == sorted(apart) and found
+
+
+def test_followed_items_are_those_viewed_later(spark):
+    requests = spark.createDataFrame(
+        [(1, "ann", "p1", 3, 1), (1, "ann", "p1", 3, 1), (2, "ann", "p2", 0, 2), (3, "ann", "p2", 3, 3), (4, "bob", "p3", 3, 3), (5, "ann", "p3", 3, 3),
+         (6, None, "p2", 3, 9), (7, "bob", None, 3, 1), (8, "ann", "p1", 3, 4)],
+        "request_id long, customer_id string, product_id string, n_recs int, at long").selectExpr("*", "timestamp_seconds(at) requested_at").drop("at")
+    answers = spark.createDataFrame(
+        [(1, "similar", 1, "p2", "ok"), (1, "similar", 2, "p4", "ok"), (1, "personalised", 1, "p1", "ok"), (2, "similar", None, None, "invalid_n"),
+         (3, "similar", 1, "p3", "ok"), (4, "similar", 1, "p2", "ok"), (6, "similar", 1, "p2", "ok"), (7, "similar", 1, "p3", "ok")],
+        "request_id long, list string, rank int, product_id string, status string")
+    got = {(r["list"], r["rank"]): tuple(r)[2:] for r in serving.followed_recommendations(answers, requests).collect()}
+    assert got == {("similar", 1): (4, 2, 0.5), ("similar", 2): (1, 0, 0.0), ("personalised", 1): (1, 0, 0.0)}
