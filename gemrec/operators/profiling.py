@@ -98,7 +98,7 @@ def cramers_v(catalogue: DataFrame, columns: Sequence[str] = CATEGORICAL_ATTRIBU
     Rows where either value is null are dropped pair by pair.
     phi2 = max(0, sum(O^2 / (R C)) - 1); v = sqrt(phi2 / (min(r, c) - 1)),
     null when a side has one level or no row remains. Only observed cells are
-    needed, so the contingency tables stay sparse.
+    needed, so the contingency tables stay sparse, and the catalogue is read once.
     """
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
     cells = F.array(
@@ -114,17 +114,12 @@ def cramers_v(catalogue: DataFrame, columns: Sequence[str] = CATEGORICAL_ATTRIBU
     )
     exploded = catalogue.select(F.inline(cells)).where(F.col("va").isNotNull() & F.col("vb").isNotNull())
     observed = exploded.groupBy("col_a", "col_b", "va", "vb").agg(F.count(F.lit(1)).cast("double").alias("o"))
-    row_tot = observed.groupBy("col_a", "col_b", "va").agg(F.sum("o").alias("r_tot"))
-    col_tot = observed.groupBy("col_a", "col_b", "vb").agg(F.sum("o").alias("c_tot"))
-    levels_a = row_tot.groupBy("col_a", "col_b").agg(F.count(F.lit(1)).alias("r"))
-    levels_b = col_tot.groupBy("col_a", "col_b").agg(F.count(F.lit(1)).alias("c"))
-    chi = (
-        observed.join(row_tot, ["col_a", "col_b", "va"])
-        .join(col_tot, ["col_a", "col_b", "vb"])
-        .groupBy("col_a", "col_b")
-        .agg(F.sum(F.col("o") * F.col("o") / (F.col("r_tot") * F.col("c_tot"))).alias("s"))
-    )
-    stats = chi.join(levels_a, ["col_a", "col_b"]).join(levels_b, ["col_a", "col_b"])
+    per_row, per_column = Window.partitionBy("col_a", "col_b", "va"), Window.partitionBy("col_a", "col_b", "vb")
+    o, row, column = F.col("o"), F.col("row_total"), F.col("column_total")
+    totals = observed.withColumn("row_total", F.sum("o").over(per_row)).withColumn("column_total", F.sum("o").over(per_column))
+    # A level's cells are its total in parts, so these parts add up to the number of levels.
+    stats = totals.groupBy("col_a", "col_b").agg(
+        F.sum(o * o / (row * column)).alias("s"), F.round(F.sum(o / row)).alias("r"), F.round(F.sum(o / column)).alias("c"))
     k = F.least("r", "c")
     phi2 = F.greatest(F.col("s") - 1.0, F.lit(0.0))
     v = F.when(k > 1, F.least(F.sqrt(phi2 / (k - 1)), F.lit(1.0)))
