@@ -6,8 +6,8 @@ the shuffle, so a text that a third of all documents repeat costs one row for ea
 lookup of each document's group moves hashes only.
 
 A null text counts as an empty one. Of equal texts the row with the smallest id stays; a null id
-comes after all others. Rows that repeat an id and a text are copies of each other, and the id
-stays once for each of them.
+comes after all others. Rows that repeat an id and a text are copies of each other: ``duplicate_groups``
+marks each of them as kept, as it goes by ids, and ``drop_duplicates`` keeps one of them.
 """
 
 from __future__ import annotations
@@ -46,9 +46,14 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    kept = duplicate_groups(docs, id_col, text_col).filter("kept").select(F.col(id_col).alias("__kept_id")).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["__kept_id"]), "left_semi")
+    """One row of ``docs`` for each text, with all its columns: the row with the smallest id.
+
+    A row moves once, and only if it is the first of its text within its task.
+    """
+    rows = docs.select(F.struct("*").alias("row"), normalised(F.col(text_col)).alias("text")).withColumn("hash", F.md5("text"))
+    own_id = F.col("row").getField(id_col)
+    first = F.min_by("row", F.struct(own_id.isNull(), own_id))
+    return rows.groupBy("hash", "text").agg(first.alias("row")).select("row.*")
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

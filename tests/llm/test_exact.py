@@ -39,3 +39,10 @@ def test_long_texts_and_empty_table(spark):
 def test_a_group_with_a_null_id_only_stays(spark):
     docs = spark.createDataFrame([(None, "a"), (1, "b")], "doc_id long, text string")
     assert exact.drop_duplicates(docs).count() == 2
+
+
+def test_repeated_ids_leave_one_row_for_each_text(spark):
+    rows = [(1, "a", "x"), (1, "a", "x"), (1, "b", "y"), (2, "a", "z"), (2, "c", "z"), (None, "c", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string")
+    kept = exact.drop_duplicates(docs)
+    assert sorted(map(tuple, kept.collect())) == [(1, "a", "x"), (1, "b", "y"), (2, "c", "z")]
