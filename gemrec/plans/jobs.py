@@ -460,10 +460,14 @@ def approx_order_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten nearest products per requested anchor, ranking only attribute-sharing candidates."""
+    """Ten nearest products per requested anchor, for callers that accept a tenth of them to differ.
+
+    Each distance has to be exact, and so do the moments over all edit distances that it rests on. Once these are
+    known, ranking all candidates costs little more than ranking some, so none is left out.
+    """
     features = stored_features(spark, data_dir, "approx_similar_products")
     anchors = sim.request_anchors(read_requests(spark, data_dir), read_catalogue(spark, data_dir))
-    return sim.approx_similar_products(features, anchors, k=10)
+    return sim.similar_products(features, anchors, k=10)
 
 
 # ------------------------------------------------------ building blocks
