@@ -130,12 +130,16 @@ def distinct_lines(orders: DataFrame) -> DataFrame:
 def traced_returns(lines: DataFrame, customer: str = CUSTOMER, product: str = PRODUCT) -> DataFrame:
     """Returns of known customers with ``sold_at``, the time of their latest sale of the product until then.
 
-    A sale at the same time counts; without one the time is null. The latest sale is looked up within a day
-    first, then among the last sales of earlier days, so a pair with very many lines is split by day.
+    A sale at the same time counts; without one the time is null. A sale line that comes twice does no harm, a return
+    that does is traced twice. Only sales of pairs with a return are looked at. The latest sale is looked up within a
+    day first, then among the last sales of earlier days, so a pair with very many lines is split by day.
     """
     pair = [product, customer]
     known = lines.where(F.col(customer).isNotNull() & F.col(product).isNotNull() & (F.col(QUANTITY) != 0)).select(
-        *pair, "dw_ts", (F.col(QUANTITY) < 0).alias("returned"), F.to_date("dw_ts").alias("day"))
+        *pair, "dw_ts", (F.col(QUANTITY) < 0).alias("returned"))
+    # Dealt out once: the lookup within a day and that of earlier days both read these rows.
+    known = known.join(known.where("returned").select(*pair).distinct(), pair, "left_semi").withColumn(
+        "day", F.to_date("dw_ts")).repartition(*pair, "day")
     sale = F.when(~F.col("returned"), F.col("dw_ts"))
     so_far = Window.partitionBy(*pair, "day").orderBy("dw_ts", "returned").rowsBetween(Window.unboundedPreceding, 0)
     returns = known.withColumn("same_day", F.max(sale).over(so_far)).where("returned").drop("returned")
@@ -151,12 +155,14 @@ def product_return_rates(orders: DataFrame, product: str = PRODUCT) -> DataFrame
     Output: product_id, sold_units, returned_units, return_rate (null without a sale), return_lines,
     traced_returns (those with an earlier sale to the same customer) and mean_days_kept (over these).
     """
-    lines, units = distinct_lines(orders), F.col(QUANTITY)
-    totals = lines.where(F.col(product).isNotNull() & (units != 0)).groupBy(product).agg(
+    units = F.col(QUANTITY)
+    totals = distinct_lines(orders).where(F.col(product).isNotNull() & (units != 0)).groupBy(product).agg(
         F.sum(F.greatest(units, F.lit(0))).alias("sold_units"),
         F.sum(F.greatest(-units, F.lit(0))).alias("returned_units"),
         F.count_if(units < 0).alias("return_lines"))
     kept = F.timestamp_diff("MICROSECOND", F.col("sold_at"), F.col("dw_ts")) / (86_400 * 1e6)
+    # Copies of a sale cannot change the latest one, so only returns, which are few, are made distinct here.
+    lines = sales_only(orders).unionByName(distinct_lines(orders.where(units < 0)))
     traced = traced_returns(lines).where("sold_at is not null").groupBy(product).agg(
         F.count(F.lit(1)).alias("traced_returns"), F.avg(kept).alias("mean_days_kept"))
     return totals.join(traced, product, "left").select(

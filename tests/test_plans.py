@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 
+from gemrec.operators import interactions as inter
 from gemrec.operators import similarity as sim
 from gemrec.plans import jobs
-from gemrec.sources import read_catalogue, read_requests
+from gemrec.sources import read_catalogue, read_orders, read_requests
 
 
 def plan_of(df) -> str:
@@ -47,3 +48,8 @@ def test_profiles_stay_in_the_jvm(spark, sf001):
     for job in (jobs.cramers_v, jobs.outlier_threshold, jobs.product_features, jobs.build_interactions):
         text = formatted(job(spark, sf001))
         assert "EvalPython" not in text
+
+
+def test_return_tracing_looks_only_at_pairs_with_a_return(spark, sf001):
+    text = formatted(inter.traced_returns(read_orders(spark, sf001)))
+    assert "Join type: LeftSemi" in text
