@@ -26,7 +26,11 @@ PRODUCT = "product_id"
 
 @dataclass(frozen=True)
 class AlsSettings:
-    """ALS hyper-parameters. ``num_blocks`` None derives the blocks a side from the number of ratings."""
+    """ALS hyper-parameters. ``num_blocks`` None derives the blocks a side from the number of ratings.
+
+    Every iteration exchanges all factors. Their files stay on disk until the next checkpoint, one every
+    ``checkpoint_interval`` iterations, so this bounds the disk of a fit. It does not change the factors.
+    """
 
     rank: int = 20
     max_iter: int = 15
@@ -35,7 +39,7 @@ class AlsSettings:
     alpha: float = 1.0
     seed: int = 42
     num_blocks: int | None = None
-    checkpoint_interval: int = 10
+    checkpoint_interval: int = 2
 
     def as_dict(self) -> dict:
         return asdict(self)
@@ -93,9 +97,13 @@ def block_count(ratings: int) -> int:
 
 def fit_als(train_coded: DataFrame, settings: AlsSettings = TUNED) -> ALSModel | None:
     """Fit ALS on encoded ratings (columns user, item, rating); None where there is no rating to learn from."""
-    data = train_coded.select("user", "item", F.col("rating").cast("float").alias("rating"))
-    ratings = data.count()
-    return build_als(replace(settings, num_blocks=settings.num_blocks or block_count(ratings))).fit(data) if ratings else None
+    # Kept until the fit has read them, so that the ratings are encoded once.
+    data = train_coded.select("user", "item", F.col("rating").cast("float").alias("rating")).persist()
+    try:
+        ratings = data.count()
+        return build_als(replace(settings, num_blocks=settings.num_blocks or block_count(ratings))).fit(data) if ratings else None
+    finally:
+        data.unpersist()
 
 
 def factor_table(model: ALSModel, dictionary: DataFrame) -> DataFrame:

@@ -51,6 +51,10 @@ def test_prediction_is_dot_product_of_factors(planted):
         assert r.prediction == pytest.approx(dot, rel=1e-4, abs=1e-4)
 
 
+def test_a_fit_keeps_the_exchanges_of_few_iterations():
+    assert all(cf.build_als(s).getCheckpointInterval() <= 2 for s in (cf.DEFAULT, cf.TUNED, cf.IMPLICIT))
+
+
 def test_cold_pairs_are_dropped(spark, planted):
     ratings, dictionary, model = planted
     cold = spark.createDataFrame([("nobody", "p1", 1), ("c1", "p1", 1)], "customer_id string, product_id string, rating int")
