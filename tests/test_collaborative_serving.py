@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gemrec.functions.ranking import highest_products
 from gemrec.operators import collaborative as cf
 from gemrec.operators import features as feat
 from gemrec.operators import ids
@@ -51,6 +52,31 @@ def test_prediction_is_dot_product_of_factors(planted):
         assert r.prediction == pytest.approx(dot, rel=1e-4, abs=1e-4)
 
 
+@pytest.mark.parametrize("per_block", [7, 1000])
+def test_lists_hold_the_highest_products_of_factors(planted, monkeypatch, per_block):
+    ratings, dictionary, model = planted
+    monkeypatch.setattr(cf, "CUSTOMERS_PER_BLOCK", 5 * per_block)
+    monkeypatch.setattr(cf, "PRODUCTS_PER_BLOCK", 5 * per_block)
+    users, items = (sorted((r.id, list(r.features)) for r in f.collect()) for f in (model.userFactors, model.itemFactors))
+    scores = np.array([f for _, f in users], np.float32) @ np.array([f for _, f in items], np.float32).T
+    found = {r.user: r.recommendations for r in cf.recommend_codes(model, 10).collect()}
+    assert sorted(found) == [code for code, _ in users]
+    for (code, _), row in zip(users, scores):
+        own = [x.rating for x in found[code]]
+        assert own == pytest.approx(sorted(row, reverse=True)[:10], rel=1e-4)
+        assert own == pytest.approx([row[[i for i, _ in items].index(x.item)] for x in found[code]], rel=1e-4)
+
+
+def test_highest_products_among_many_vectors():
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(300, 20)).astype(np.float32)
+    others = (rng.normal(size=(30_000, 20)) * rng.exponential(size=(30_000, 1))).astype(np.float32)
+    at, best = highest_products(vectors, others, 10)
+    scores = vectors @ others.T
+    assert best == pytest.approx(-np.sort(-scores, axis=1)[:, :10], rel=1e-4)
+    assert np.take_along_axis(scores, at, axis=1) == pytest.approx(best, rel=1e-4)
+
+
 def test_a_fit_keeps_the_exchanges_of_few_iterations():
     assert all(cf.build_als(s).getCheckpointInterval() <= 2 for s in (cf.DEFAULT, cf.TUNED, cf.IMPLICIT))
 
